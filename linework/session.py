@@ -2,11 +2,13 @@
 
 Jobs that write intermediate or final files put them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be visible to
-every executor.  Nothing here falls back to a machine-local temporary folder.
+every executor.  Only a local-mode session, where one disk serves every
+task, gets a temporary folder of its own when none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,11 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Read from the running context (``setCheckpointDir``) or, failing that,
-    from ``spark.checkpoint.dir``.
+    from ``spark.checkpoint.dir``.  Only a local-mode session without either
+    gets a fresh folder of its own.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and spark.sparkContext.master.startswith("local"):
+            # A single-machine session: its own disk is shared by every task.
+            directory = tempfile.mkdtemp(prefix="linework-")
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
     if not directory:
