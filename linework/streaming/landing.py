@@ -31,14 +31,14 @@ MAX_FILE_AGE = "36500d"
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1,
-                 schema: T.StructType = LANDED_SCHEMA,
-                 partition_cols: tuple[str, ...] = ()) -> DataFrame:
-    """A stream of landed lines from ``folder``, oldest files first."""
-    fields = list(schema.fields) + [T.StructField(c, T.StringType()) for c in partition_cols]
-    return (spark.readStream.schema(T.StructType(fields))
+                 schema: T.StructType = LANDED_SCHEMA) -> DataFrame:
+    """A stream of landed lines from every file under ``folder``, oldest
+    files first, at most ``files_per_batch`` files per micro-batch."""
+    return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", MAX_FILE_AGE)
             .option("latestFirst", "false")
+            .option("recursiveFileLookup", "true")
             .parquet(folder))
 
 
