@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Whole-string match of a signed run of ASCII digits (Java regex syntax).
 INT_FIELD_PATTERN = r"\A[+-]?[0-9]+\z"
-# Trailing commas, removed before splitting so trailing empty fields vanish.
-TRAILING_SEPARATORS = r"{sep}+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,8 +23,7 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Array of the fields of ``line``; trailing empty fields are dropped."""
     quoted = "\\" + sep if sep in ".[]{}()\\*+?^$|" else sep
-    trimmed = F.regexp_replace(_col(line), TRAILING_SEPARATORS.format(sep=quoted), "")
-    return F.split(trimmed, quoted)
+    return F.split(F.rtrim(_col(line), F.lit(sep)), quoted)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -40,7 +40,8 @@ ON_ERROR = ("keep", "drop", "fail")
 
 def record_columns(line: Column, schema: T.StructType, sep: str = ","
                    ) -> tuple[list[Column], Column]:
-    """Typed field columns and the validity column for one record layout."""
+    """Typed field columns and the validity column for one record layout,
+    as single expressions over ``line``."""
     fields = split_fields(line, sep)
     ok = F.coalesce(F.size(fields) == F.lit(len(schema)), F.lit(False))
     columns = []
@@ -57,6 +58,31 @@ def record_columns(line: Column, schema: T.StructType, sep: str = ","
     return columns, ok
 
 
+def _staged_parse(lines: DataFrame, schema: T.StructType, line_col: str, sep: str,
+                  carried: list[str], valid_col: str) -> DataFrame:
+    """Parse in three projections - fields, integer values, typed columns -
+    so the split and each integer check run once per line."""
+    for spec in schema.fields:
+        if not isinstance(spec.dataType, (T.IntegerType, T.StringType)):
+            raise TypeError(f"unsupported field type {spec.dataType} for {spec.name}")
+    split = lines.select(*carried, split_fields(F.col(line_col), sep).alias("_fields"))
+    raw = [field(F.col("_fields"), i) for i in range(len(schema))]
+    values = split.select(
+        *carried, F.size("_fields").alias("_n"),
+        *[(int_field(raw[i]) if isinstance(spec.dataType, T.IntegerType) else raw[i])
+          .alias(f"_v{i}") for i, spec in enumerate(schema.fields)])
+    ok = F.coalesce(F.col("_n") == F.lit(len(schema)), F.lit(False))
+    columns = []
+    for i, spec in enumerate(schema.fields):
+        value = F.col(f"_v{i}")
+        if isinstance(spec.dataType, T.IntegerType):
+            ok = ok & value.isNotNull()
+            columns.append(F.when(ok, value).otherwise(F.lit(0)).alias(spec.name))
+        else:
+            columns.append(F.when(ok, value).alias(spec.name))
+    return values.select(*carried, *columns, ok.alias(valid_col))
+
+
 def fail_on(df: DataFrame, bad: Column, message: Column) -> DataFrame:
     """Stop the job when any row satisfies ``bad``.
 
@@ -92,8 +118,9 @@ def parse_records(lines: DataFrame, schema: T.StructType, line_col: str = "line"
     ``keep`` lists the input columns to carry along (all of them by default).
     """
     carried = list(lines.columns if keep is None else keep)
-    columns, ok = record_columns(F.col(line_col), schema, sep)
-    parsed = lines.select(*carried, *columns, ok.alias(valid_col))
+    if line_col not in carried:
+        lines = lines.select(*carried, line_col)
+    parsed = _staged_parse(lines, schema, line_col, sep, carried, valid_col)
     return apply_on_error(parsed, valid_col, on_error, what)
 
 
