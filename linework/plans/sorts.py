@@ -47,8 +47,8 @@ def sort_by_age_desc(spark: SparkSession, data_dir: str, n: int = 4,
     return laid.select(*AGE_COLUMNS, "part", "pos")
 
 
-def sort_by_age_reference_layout(spark: SparkSession, data_dir: str, n: int = 4,
-                                 on_error: str = "drop") -> DataFrame:
+def sort_by_age_classic_layout(spark: SparkSession, data_dir: str, n: int = 4,
+                               on_error: str = "drop") -> DataFrame:
     """Partial sort by age with part = (age & 0x7FFFFFFF) % n."""
     laid = partial_sort(_aged(spark, data_dir, on_error), ["age"], n, tiebreak=TIEBREAK,
                         partition_id=masked_hash_part("age", n))
@@ -77,8 +77,8 @@ def sort_by_dept_age_secondary(spark: SparkSession, data_dir: str, n: int = 4) -
     return laid.select(*DEPT_COLUMNS, "part", "pos", "rank")
 
 
-def sort_by_dept_age_reference_layout(spark: SparkSession, data_dir: str, n: int = 4
-                                      ) -> DataFrame:
+def sort_by_dept_age_classic_layout(spark: SparkSession, data_dir: str, n: int = 4
+                                    ) -> DataFrame:
     """Secondary sort with part = |department_id * 127| % n in int arithmetic."""
     parsed = employees(spark, data_dir, "keep", DEPT_COLUMNS)
     laid = secondary_sort(parsed, ["department_id"], ["age", *TIEBREAK], n,
@@ -109,7 +109,7 @@ def write_parts(spark: SparkSession, laid: DataFrame, path: str, key: str, value
 
 # --- DuckDB statements of the same results --------------------------------
 
-SORT_BY_AGE_REFERENCE_LAYOUT_SQL = f"""
+SORT_BY_AGE_CLASSIC_LAYOUT_SQL = f"""
 SELECT source_file, byte_offset, age, line, part,
        row_number() OVER (PARTITION BY part ORDER BY age, source_file, byte_offset) AS pos
 FROM (SELECT *, CAST((CAST(age AS BIGINT) & 2147483647) % 4 AS INTEGER) AS part
@@ -123,7 +123,7 @@ SELECT source_file, byte_offset, department_id, age, line,
 FROM ({EMPLOYEE_RECORDS_SQL})
 """
 
-SORT_BY_DEPT_AGE_REFERENCE_LAYOUT_SQL = f"""
+SORT_BY_DEPT_AGE_CLASSIC_LAYOUT_SQL = f"""
 SELECT source_file, byte_offset, department_id, age, line, part,
        row_number() OVER (PARTITION BY part
                           ORDER BY department_id, age, source_file, byte_offset) AS pos,

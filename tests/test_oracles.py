@@ -64,12 +64,12 @@ CASES = {
                                 joins.JOIN_DEPT_NAME_BUCKETED_SQL),
     "join_dept_name_lookup": (joins.join_dept_name_lookup, joins.JOIN_DEPT_NAME_LOOKUP_SQL),
     "join_sorted_exports": (joins.join_sorted_exports, joins.JOIN_SORTED_EXPORTS_SQL),
-    "sort_by_age_reference_layout": (sorts.sort_by_age_reference_layout,
-                                     sorts.SORT_BY_AGE_REFERENCE_LAYOUT_SQL),
+    "sort_by_age_classic_layout": (sorts.sort_by_age_classic_layout,
+                                     sorts.SORT_BY_AGE_CLASSIC_LAYOUT_SQL),
     "sort_by_dept_age_grouped": (sorts.sort_by_dept_age_grouped,
                                  sorts.SORT_BY_DEPT_AGE_GROUPED_SQL),
-    "sort_by_dept_age_reference_layout": (sorts.sort_by_dept_age_reference_layout,
-                                          sorts.SORT_BY_DEPT_AGE_REFERENCE_LAYOUT_SQL),
+    "sort_by_dept_age_classic_layout": (sorts.sort_by_dept_age_classic_layout,
+                                          sorts.SORT_BY_DEPT_AGE_CLASSIC_LAYOUT_SQL),
     "incremental_word_count": (scheduled.incremental_word_count,
                                scheduled.INCREMENTAL_WORD_COUNT_SQL),
     "incremental_staff_upsert": (scheduled.incremental_staff_upsert,

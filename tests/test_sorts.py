@@ -41,15 +41,15 @@ def _check_partial(rows, n, descending=False):
 
 @pytest.mark.parametrize("job,descending", [(sorts.sort_by_age_hash, False),
                                             (sorts.sort_by_age_desc, True),
-                                            (sorts.sort_by_age_reference_layout, False)])
+                                            (sorts.sort_by_age_classic_layout, False)])
 def test_partial_sorts(spark, job, descending):
     rows = job(spark, SF, n=3).collect()
     assert len(rows) == ages(spark, SF, "drop").count()
     _check_partial(rows, 3, descending)
 
 
-def test_reference_layout_places_by_age(spark):
-    rows = sorts.sort_by_age_reference_layout(spark, SF, n=5).collect()
+def test_classic_layout_places_by_age(spark):
+    rows = sorts.sort_by_age_classic_layout(spark, SF, n=5).collect()
     assert all(r["part"] == r["age"] % 5 for r in rows)
 
 
@@ -63,7 +63,7 @@ def test_total_sort_laws(spark):
 
 
 def test_secondary_sort_laws(spark):
-    for job in (sorts.sort_by_dept_age_secondary, sorts.sort_by_dept_age_reference_layout):
+    for job in (sorts.sort_by_dept_age_secondary, sorts.sort_by_dept_age_classic_layout):
         rows = job(spark, SF, n=3).collect()
         parts = _by_part(rows)
         home = {}
@@ -91,10 +91,10 @@ def test_grouped_sort_ranks(spark):
 
 def test_sample_placements(spark, make_data):
     data = make_data(staff_lines=landed_rows("staff/emp.csv", SAMPLE))
-    o1 = sorts.sort_by_age_reference_layout(spark, data, n=3).collect()
+    o1 = sorts.sort_by_age_classic_layout(spark, data, n=3).collect()
     placed = {p: [r["line"][0] for r in m] for p, m in _by_part(o1).items()}
     assert placed == {0: ["1", "3", "2"], 2: ["5", "4"]}
-    o5 = sorts.sort_by_dept_age_reference_layout(spark, data, n=2).collect()
+    o5 = sorts.sort_by_dept_age_classic_layout(spark, data, n=2).collect()
     placed = {p: [r["line"][0] for r in m] for p, m in _by_part(o5).items()}
     assert placed == {0: ["3", "2", "4"], 1: ["1", "5"]}
 
@@ -113,10 +113,10 @@ def test_written_parts_are_ordered(spark, scratch):
     assert len(ages_read) == laid.count()
 
 
-def test_reference_layout_writes_every_part(spark, scratch, make_data):
+def test_classic_layout_writes_every_part(spark, scratch, make_data):
     data = make_data(staff_lines=landed_rows("staff/emp.csv", SAMPLE))
     folder = fresh_dir(scratch, "parts")
-    laid = sorts.sort_by_age_reference_layout(spark, data, n=3)
+    laid = sorts.sort_by_age_classic_layout(spark, data, n=3)
     sorts.write_parts(spark, laid, folder, "age", "line", 3)
     numbers = sorted(int(os.path.basename(p).split("-")[1])
                      for p in glob.glob(f"{folder}/part-*"))
