@@ -58,7 +58,8 @@ def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_landed(spark, data_dir, STAFF).select("source_file", "byte_offset", "line")
     reasons = raw.select("source_file", "byte_offset", "line",
                          quarantine_reason("line").alias("reason"))
-    return distinct_lines(reasons.where(F.col("reason").isNotNull()))
+    flagged = reasons.withColumn("_bad", F.col("reason").isNotNull())
+    return distinct_lines(apply_on_error(flagged, "_bad", "drop", "employee").drop("_bad"))
 
 
 def write_employee_tables(spark: SparkSession, data_dir: str, employee_path: str,

@@ -41,11 +41,18 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per physical line.
 
-    Copies agree on every column, so keeping any row of a
-    ``(source_file, byte_offset)`` group is exact.  Select only the columns
-    a job needs before calling this: the shuffle then carries nothing else.
+    Copies of a line agree on every column, and so does anything derived
+    from them row by row, so whole-row ``distinct`` is exact.  It is planned
+    as a hash aggregate (a sort-free partial dedup in each map task, then
+    one shuffle); keeping one row per key with ``first`` over string columns
+    would force a sort on both sides of the shuffle.  Select only the
+    columns a job needs, ``source_file`` and ``byte_offset`` among them,
+    before calling this: the shuffle then carries nothing else.
     """
-    return lines.dropDuplicates(list(LINE_ID))
+    missing = [c for c in LINE_ID if c not in lines.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line identity columns {missing}")
+    return lines.distinct()
 
 
 def file_name(path_col):

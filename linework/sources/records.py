@@ -99,15 +99,25 @@ def _where_from(df: DataFrame) -> Column:
 
 
 def apply_on_error(df: DataFrame, valid_col: str, on_error: str, what: str) -> DataFrame:
-    """Keep, drop or fail on the rows whose ``valid_col`` is false."""
+    """Keep, drop or fail on the rows whose ``valid_col`` is false.
+
+    ``drop`` and ``fail`` emit each row through a generator over a one-row
+    array that is null for an invalid row (or raises, for ``fail``).  A plain
+    filter would be pushed below the projections that compute validity and
+    parse every line a second time; a generator stays where it is, and its
+    error check cannot be pruned away.
+    """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+    if on_error == "keep":
+        return df
+    row = F.array(F.struct(*[F.col(c) for c in df.columns]))
     if on_error == "drop":
-        return df.where(F.col(valid_col))
-    if on_error == "fail":
-        return fail_on(df, ~F.col(valid_col),
-                       F.concat(F.lit(f"invalid {what} line in "), _where_from(df)))
-    return df
+        kept = F.when(F.col(valid_col), row)
+    else:
+        message = F.concat(F.lit(f"invalid {what} line in "), _where_from(df))
+        kept = F.when(F.col(valid_col), row).otherwise(F.raise_error(message))
+    return df.select(F.inline(kept))
 
 
 def parse_records(lines: DataFrame, schema: T.StructType, line_col: str = "line",

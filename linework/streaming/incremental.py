@@ -18,7 +18,7 @@ from linework.operators.combine import lookup_join
 from linework.operators.latest import latest_by
 from linework.operators.text import word_count
 from linework.sources.landed import distinct_lines
-from linework.sources.records import parse_employees
+from linework.sources.records import apply_on_error, parse_employees
 
 COMMIT_MARKER = "_COMMITTED"
 RUN_PREFIX = "run="
@@ -120,7 +120,8 @@ def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, unti
     run_dir = _run_dir(state_dir, number)
     fresh = new_lines(spark, lines, state_dir, committed, until)
     parsed = parse_employees(fresh)
-    candidates = parsed.where("is_valid").select(*EMPLOYEE_TABLE_COLUMNS)
+    candidates = apply_on_error(parsed, "is_valid", "drop", "employee").select(
+        *EMPLOYEE_TABLE_COLUMNS)
     if committed:
         previous = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/employees")
         candidates = previous.unionByName(candidates)
