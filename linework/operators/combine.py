@@ -97,11 +97,18 @@ def bucketed_join(spark: SparkSession, left_table: str, right_table: str,
     return spark.table(left_table).join(spark.table(right_table).hint("merge"), on, how)
 
 
-def merge_by_key(dfs: list[DataFrame], key: str, n: int | None = None) -> DataFrame:
+def merge_by_key(dfs: list[DataFrame], key: str, n: int | None = None,
+                 spread: tuple[str, ...] = ()) -> DataFrame:
     """UNION ALL by column name, then cluster rows by ``key``.
 
-    Duplicates and keys present in only one input all stay.
+    Duplicates and keys present in only one input all stay.  Rows are
+    range-partitioned on ``key`` (then ``spread``) and sorted by ``key`` in
+    each part, so read in part order every key is one contiguous run.  With
+    ``spread`` columns a key holding many rows is split over consecutive
+    parts instead of landing in one task.
     """
     merged = reduce(lambda a, b: a.unionByName(b), dfs)
-    placed = merged.repartition(n, key) if n else merged.repartition(key)
+    columns = [key, *spread]
+    placed = (merged.repartitionByRange(n, *columns) if n
+              else merged.repartitionByRange(*columns))
     return placed.sortWithinPartitions(key)

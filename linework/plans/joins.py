@@ -163,11 +163,13 @@ def multi_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_by_department(spark: SparkSession, data_dir: str, on_bad_department: str = "drop",
                         n: int | None = None) -> DataFrame:
     """UNION ALL of employee lines and department names, clustered by
-    department id as the output files are."""
+    department id as the output files are: read in part order, each
+    department is one run, and a large one spans several parts."""
     if on_bad_department not in ("fail", "drop"):
         raise ValueError("on_bad_department must be 'fail' or 'drop'")
     staff, depts = _tagged_sources(spark, data_dir, on_bad_department)
-    merged = merge_by_key([staff, depts], "department_id", n)
+    merged = merge_by_key([staff, depts], "department_id", n,
+                          spread=("source_file", "byte_offset"))
     return merged.select("source_file", "byte_offset", "department_id", "origin", "value")
 
 

@@ -253,7 +253,12 @@ def age_range_boundaries(spark: SparkSession, data_dir: str, n: int = 4,
 
 def late_files(spark: SparkSession, data_dir: str, limit_seconds: int = 2 * 86400
                ) -> DataFrame:
-    """Files that landed more than ``limit_seconds`` after their data time."""
+    """Files that landed more than ``limit_seconds`` after their data time.
+
+    Rows of late files are kept first (lateness is the same on every row of
+    a file), copies dropped, then counted per file with partial aggregation,
+    so even the largest file sends one partial count per task.
+    """
     delay = F.timestamp_diff("MICROSECOND", F.col("file_time"), F.col("landed_at"))
     parts = []
     for table, origin in ((STAFF, "staff"), (TEXT, "text")):
@@ -261,11 +266,11 @@ def late_files(spark: SparkSession, data_dir: str, limit_seconds: int = 2 * 8640
                 .select("source_file", "byte_offset", "file_time", "landed_at")
                 .where(delay > F.lit(limit_seconds * 1_000_000)))
         parts.append(rows.withColumn("origin", F.lit(origin)))
-    late = parts[0].unionByName(parts[1])
+    late = distinct_lines(parts[0].unionByName(parts[1]))
     return (late.groupBy("source_file", "origin")
                 .agg(F.max("file_time").alias("file_time"),
                      F.max("landed_at").alias("landed_at"),
-                     F.countDistinct("byte_offset").alias("lines"))
+                     F.count(F.lit(1)).alias("lines"))
                 .select("source_file", "origin", "file_time", "landed_at",
                         F.floor(F.timestamp_diff("MICROSECOND", F.col("file_time"),
                                                  F.col("landed_at")) / 1_000_000)

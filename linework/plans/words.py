@@ -133,10 +133,15 @@ def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog) and exact token occurrences."""
+    """Estimated vocabulary size and exact token occurrences.
+
+    A HyperLogLog sketch with 2^18 registers (relative standard error about
+    0.2%) is built in each task and merged; memory stays fixed whatever the
+    vocabulary.
+    """
     words = tokenize(_text(spark, data_dir), "line", "word")
     return words.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", 16)).cast("double")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", 18)).cast("double")
         .alias("distinct_words_est"),
         F.count(F.lit(1)).alias("total_tokens"))
 

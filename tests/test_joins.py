@@ -6,7 +6,7 @@ import pytest
 
 from linework.operators.combine import fits_broadcast, lookup_join, measured_size
 from linework.plans import joins
-from conftest import landed_rows
+from conftest import DATA_ROOT, landed_rows
 
 EARLY = dt.datetime(2026, 1, 1)
 LATE = dt.datetime(2026, 7, 1)
@@ -105,3 +105,12 @@ def test_sorted_exports_match_integer_keys(spark, make_data):
     assert sorted((r["department_id"], r["employee_value"], r["department_name"])
                   for r in rows) == [(7, "e1", "Seven"), (10, "e4", "Ten"), (10, "e4", "Ten2")]
     assert "SortMergeJoin" not in _plan(joins.join_sorted_exports(spark, data))
+
+
+def test_merge_clusters_each_department_in_part_order(spark):
+    from linework.operators.sort import with_layout
+    data = str(DATA_ROOT / "sf0.001")
+    laid = with_layout(joins.merge_by_department(spark, data, n=5)).collect()
+    ordered = [r["department_id"] for r in sorted(laid, key=lambda r: (r["part"], r["pos"]))]
+    runs = [d for i, d in enumerate(ordered) if i == 0 or ordered[i - 1] != d]
+    assert len(runs) == len(set(runs))
