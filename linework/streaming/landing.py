@@ -7,14 +7,16 @@ a bounded number per micro-batch, and records in the checkpoint which
 files it has taken, so a restarted query never takes a file twice.
 
 Aggregating streams write their changed rows after every micro-batch to a
-*changelog table*: one sub-folder per batch id.  A batch folder is complete
-once its ``_SUCCESS`` marker exists; a replayed batch that finds it skips
-the write, and one that finds a partial folder rewrites that folder only.
-The current table is the latest row per key over all complete batches.
+*changelog table*: ``batch_id=<n>/attempt=<id>`` folders.  An attempt is
+complete once Spark's ``_SUCCESS`` marker exists in it.  A replayed batch
+that finds a complete attempt skips the write; otherwise it writes a new
+attempt beside any partial one, so nothing is ever overwritten or deleted.
+The current table is the latest row per key over the complete attempts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,11 +77,29 @@ def distinct_stream_lines(lines: DataFrame, delay: str = "7 days") -> DataFrame:
                  .drop("_landed"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the complete attempt folders under one batch or a whole table."""
+    root, fs = _file_system(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        path = status.getPath()
+        name = path.getName()
+        if not status.isDirectory():
+            continue
+        if name.startswith("attempt="):
+            if fs.exists(path.suffix("/_SUCCESS")):
+                found.append(path.toString())
+        elif name.startswith(f"{BATCH_COL}="):
+            found.extend(complete_attempts(spark, path.toString()))
+    return found
 
 
 def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -88,10 +108,9 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{table}/{BATCH_COL}={batch_id:012d}"
-        spark = batch.sparkSession
-        if _path_exists(spark, f"{target}/_SUCCESS"):
+        if complete_attempts(batch.sparkSession, target):
             return
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("errorifexists").parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -99,7 +118,10 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
 def read_changelog(spark: SparkSession, table: str, keys: list[str],
                    value_cols: list[str]) -> DataFrame:
     """The current rows of a changelog table: per key, its latest batch."""
-    changes = spark.read.parquet(table)
+    paths = complete_attempts(spark, table)
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {table}")
+    changes = spark.read.option("basePath", table).parquet(*paths)
     return latest_by(changes, keys, [BATCH_COL], value_cols)
 
 

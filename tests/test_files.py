@@ -52,6 +52,7 @@ def test_text_files_round_trip_with_crlf(spark, scratch):
 
 
 def test_text_line_scan_skips_hidden_names(spark, make_data, scratch):
+    # Made-up text files, two with hidden names and one line listed twice.
     text = (landed_rows("corpus/a.txt", ["x y", "", "x y"])
             + landed_rows("corpus/_hidden.txt", ["h"]) + landed_rows("corpus/.dot", ["d"]))
     data = make_data(text_lines=text + text[:1])
@@ -88,6 +89,7 @@ def test_sequence_file_round_trip(spark, scratch):
 
 
 def test_staff_export_spreads_a_large_department(spark, make_data, scratch):
+    # Made-up employee lines: one large department, one small, one bad line.
     lines = [f"{i},n{i},30,100,7" for i in range(400)] + ["900,a,40,100,3", "bad"]
     data = make_data(staff_lines=landed_rows("staff/big.csv", lines))
     folder = fresh_dir(scratch, "by_dept")

@@ -11,8 +11,9 @@ from conftest import DATA_ROOT, landed_rows
 EARLY = dt.datetime(2026, 1, 1)
 LATE = dt.datetime(2026, 7, 1)
 
-# Department list where id 1 is stated twice and id 2 has no employee; the
-# employees are x (department 1), y (10) and z, w (99, unknown).
+# Made-up department list where id 1 is stated twice, id 2 has no employee and
+# one line is malformed; the employees are x (department 1), y (10) and z, w
+# (99, unknown).
 DEPARTMENT_LINES = (landed_rows("dept/a.csv", ["1,A", "1,B", "2,C", "10,D"], EARLY)
                     + landed_rows("dept/b.csv", ["bad line"], LATE))
 EMPLOYEE_LINES = landed_rows("staff/e.csv", ["1,x,30,100,1", "2,y,31,100,10",
@@ -97,6 +98,7 @@ def test_bucketed_tables_share_buckets(spark, data):
 
 
 def test_sorted_exports_match_integer_keys(spark, make_data):
+    # Made-up exports with a leading zero, a trailing space and an empty key.
     pairs = (landed_rows("export/employee/part-0", ["07\te1", "7 \te2", "\te3", "10\te4"])
              + landed_rows("export/department/part-0", ["7\tSeven", "10\tTen", "10\tTen2",
                                                        "x"]))

@@ -8,7 +8,8 @@ from linework.functions.placement import masked_hash_part, times127_part
 from linework.functions.tokens import tokens
 from linework.sources.records import parse_departments, parse_employees
 
-# (line, employee_id, employee_name, age, salary, department_id, is_valid)
+# Employee lines made up for the test, most of them deliberately malformed:
+# (line, employee_id, employee_name, age, salary, department_id, is_valid).
 EMPLOYEE_CASES = [
     ("6,a,40,100,1,,", 6, "a", 40, 100, 1, True),
     ("7,,41,100,2", 7, "", 41, 100, 2, True),
@@ -53,6 +54,7 @@ def test_employee_lines_drop_and_fail(spark):
 
 
 def test_department_lines(spark):
+    # Department lines made up for the test, several deliberately malformed.
     cases = {"3,": (0, None, False), "x,Ops": (0, None, False), "4,a,b": (0, None, False),
              "+5,x": (5, "x", True), "005,x": (5, "x", True), "6,Sales  ": (6, "Sales  ", True),
              "": (0, None, False), " 7,a": (0, None, False), "8,ｻｰﾋﾞｽ": (8, "ｻｰﾋﾞｽ", True)}

@@ -133,3 +133,23 @@ def test_failed_run_is_ignored(spark, scratch):
     got = incremental.word_totals(spark, state)
     assert got.exceptAll(words.word_count(spark, data)).count() == 0
     assert got.count() == words.word_count(spark, data).count()
+
+
+def test_changelog_ignores_partial_attempts_and_replays(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from linework.streaming.landing import changelog_writer, read_changelog
+    table = fresh_dir(scratch, "changelog")
+    write = changelog_writer(table)
+    schema = "word string, word_count long"
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    # A write that stopped midway: data but no completion marker.
+    partial = f"{table}/batch_id=000000000001/attempt=stopped"
+    os.makedirs(partial)
+    pq.write_table(pa.table({"word": ["a"], "word_count": [99]}), f"{partial}/part-0.parquet")
+    write(spark.createDataFrame([("a", 5)], schema), 1)
+    write(spark.createDataFrame([("a", 7)], schema), 1)
+    got = {r["word"]: r["word_count"]
+           for r in read_changelog(spark, table, ["word"], ["word_count"]).collect()}
+    assert got == {"a": 5, "b": 2}
