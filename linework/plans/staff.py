@@ -63,7 +63,7 @@ def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_employee_tables(spark: SparkSession, data_dir: str, employee_path: str,
-                          quarantine_path: str, mode: str = "errorifexists") -> None:
+                          quarantine_path: str) -> None:
     """Write valid employees as a Parquet table and invalid lines, with their
     reason, to a quarantine folder.  Both come from one parse of the lines."""
     raw = read_landed(spark, data_dir, STAFF)
@@ -73,10 +73,10 @@ def write_employee_tables(spark: SparkSession, data_dir: str, employee_path: str
     try:
         (parsed.where("is_valid").select("source_file", "byte_offset", *EMPLOYEE_COLUMNS,
                                          "file_time", "landed_at")
-               .write.mode(mode).parquet(employee_path))
+               .write.mode("errorifexists").parquet(employee_path))
         (parsed.where(~F.col("is_valid"))
                .select("source_file", "byte_offset", "line", "reason")
-               .write.mode(mode).parquet(quarantine_path))
+               .write.mode("errorifexists").parquet(quarantine_path))
     finally:
         parsed.unpersist()
 
@@ -285,9 +285,10 @@ def dedupe_landed_lines(spark: SparkSession, data_dir: str, table: str = TEXT
 
 
 def write_deduplicated(spark: SparkSession, data_dir: str, output_path: str,
-                       table: str = TEXT, mode: str = "errorifexists") -> None:
-    """Write the deduplicated line table as Parquet."""
-    dedupe_landed_lines(spark, data_dir, table).write.mode(mode).parquet(output_path)
+                       table: str = TEXT) -> None:
+    """Write the deduplicated line table as Parquet to a new folder."""
+    dedupe_landed_lines(spark, data_dir, table).write.mode("errorifexists").parquet(
+        output_path)
 
 
 # --- DuckDB statements of the same results --------------------------------

@@ -14,6 +14,9 @@ from linework.functions.fields import split_pair
 FOLDER_MODES = ("replace", "error", "timestamped")
 TIMESTAMP_FORMAT = "%Y%m%d%H%M%S"
 
+# Folders written by this process; only these may be replaced.
+_WRITTEN: set[str] = set()
+
 
 def split_kv(df: DataFrame, line_col: str = "line", key_col: str = "key",
              value_col: str = "value") -> DataFrame:
@@ -44,11 +47,16 @@ def kv_line(key: Column | str | None, value: Column | str) -> Column:
 
 def resolve_folder(path: str, mode: str, started: _dt.datetime | None = None
                    ) -> tuple[str, str]:
-    """The folder to write and the Spark save mode for a folder mode."""
+    """The folder to write and the Spark save mode for a folder mode.
+
+    ``replace`` overwrites only a folder this process wrote itself; output
+    left by anything else is never deleted, and writing over it fails as in
+    ``error`` mode (use ``timestamped`` to keep both).
+    """
     if mode not in FOLDER_MODES:
         raise ValueError(f"mode must be one of {FOLDER_MODES}, not {mode!r}")
     if mode == "replace":
-        return path, "overwrite"
+        return path, "overwrite" if path.rstrip("/") in _WRITTEN else "errorifexists"
     if mode == "timestamped":
         stamp = (started or _dt.datetime.now()).strftime(TIMESTAMP_FORMAT)
         return f"{path.rstrip('/')}_{stamp}", "errorifexists"
@@ -66,4 +74,5 @@ def write_kv_text(df: DataFrame, path: str, key: Column | str | None,
     folder, save_mode = resolve_folder(path, mode)
     (df.select(kv_line(key, value).alias("value"))
        .write.mode(save_mode).option("lineSep", line_sep).text(folder))
+    _WRITTEN.add(folder.rstrip("/"))
     return folder

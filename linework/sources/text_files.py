@@ -19,8 +19,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def write_files_by_key(df: DataFrame, folder: str, file_col: str, line_col: str,
-                       order_cols: list[str], line_sep: str = "\r\n",
-                       mode: str = "errorifexists") -> None:
+                       order_cols: list[str], line_sep: str = "\r\n") -> None:
     """Write one text file per distinct ``file_col`` value, lines in order.
 
     Each file lands in the sub-folder ``<file_col>=<value>`` so that reading
@@ -31,7 +30,8 @@ def write_files_by_key(df: DataFrame, folder: str, file_col: str, line_col: str,
        .repartition(F.col(file_col))
        .sortWithinPartitions(file_col, *order_cols)
        .select(file_col, line_col)
-       .write.mode(mode).partitionBy(file_col).option("lineSep", line_sep).text(folder))
+       .write.mode("errorifexists").partitionBy(file_col).option("lineSep", line_sep)
+       .text(folder))
 
 
 def read_files_by_key(spark: SparkSession, folder: str, file_col: str,

@@ -22,6 +22,13 @@ def test_kv_write_modes(spark, scratch):
         write_kv_text(df, folder, "k", "v", mode="error")
     write_kv_text(df.limit(1), folder, "k", "v", mode="replace")
     assert sorted(r[0] for r in spark.read.text(folder).collect()) == ["a\t1"]
+    foreign = fresh_dir(scratch, "kv_foreign")
+    os.makedirs(foreign)
+    with open(f"{foreign}/keep.txt", "w") as handle:
+        handle.write("written by someone else\n")
+    with pytest.raises(Exception):
+        write_kv_text(df, foreign, "k", "v", mode="replace")
+    assert os.path.exists(f"{foreign}/keep.txt")
     stamped = write_kv_text(df, folder, "k", "v", mode="timestamped")
     assert stamped.startswith(folder + "_") and len(stamped) == len(folder) + 15
     lines = sorted(r[0] for r in spark.read.text(stamped).collect())
