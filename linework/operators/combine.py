@@ -51,12 +51,21 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left",
                 max_rows: int = BROADCAST_MAX_ROWS,
-                max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+                max_bytes: int = BROADCAST_MAX_BYTES,
+                order_by: list[str] | None = None) -> DataFrame:
     """Join ``fact`` to a small ``dim`` without shuffling ``fact``.
 
-    ``dim`` is measured first; it is broadcast only within the bounds, and
-    otherwise the join falls back to a shuffle join with the same result.
+    With ``order_by``, ``dim`` is first reduced to its last row per key in
+    that order, so a key listed twice takes its latest value.  ``dim`` is
+    then measured; it is broadcast only within the bounds, and otherwise the
+    join falls back to a shuffle join with the same result.
     """
+    if order_by:
+        from linework.operators.latest import latest_by
+        keys = [on] if isinstance(on, str) else list(on)
+        values = [c for c in dim.columns if c not in keys]
+        dim = latest_by(dim, keys, order_by, values).select(
+            *keys, *[c for c in values if c not in order_by])
     if fits_broadcast(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), on, how)
     return fact.join(dim.hint("merge"), on, how)
