@@ -157,3 +157,47 @@ def test_parse_matches_plain_python(spark, lines):
     got = {r["id"]: tuple(r)[2:] for r in parse_employees(df).collect()}
     for i, line in enumerate(lines):
         assert got[i] == _java_like_parse(line), line
+
+
+def _parts(folder):
+    import glob
+    import os
+    out = []
+    for path in sorted(glob.glob(f"{folder}/part-*"),
+                       key=lambda p: int(os.path.basename(p).split("-")[1])):
+        with open(path, encoding="utf-8") as handle:
+            out.append(handle.read().splitlines())
+    return out
+
+
+def test_program_outputs(spark, sample, scratch):
+    from conftest import fresh_dir
+    from linework.plans.programs import write_program_outputs
+    folders = write_program_outputs(spark, sample, fresh_dir(scratch, "programs"), n=2)
+    flat = {name: [line for part in _parts(folder) for line in part]
+            for name, folder in folders.items()}
+    assert sorted(flat["word_count"]) == ["aaa\t5", "bbb\t4", "ccc\t2", "ddd\t3"]
+    assert flat["average_age"] == ["30.2"]
+    assert sorted(flat["average_age_by_department"]) == ["1\t29.5", "2\t30.666666666666668"]
+    e = {line[0]: line for line in EMPLOYEES}
+    assert _parts(folders["sort_by_age_hash"]) == [
+        [f"30\t{e['2']}", f"32\t{e['5']}"],
+        [f"27\t{e['1']}", f"27\t{e['3']}", f"35\t{e['4']}"]]
+    total = flat["sort_by_age_total"]
+    assert [int(line.split("\t")[0]) for line in total] == [27, 27, 30, 32, 35]
+    for name in ("sort_by_dept_age_grouped", "sort_by_dept_age_secondary"):
+        rows = flat[name]
+        assert sorted(rows) == sorted(f"{line[-1]}\t{line}" for line in EMPLOYEES)
+        by_dept = {}
+        for row in rows:
+            by_dept.setdefault(row[0], []).append(row.split("\t")[1][0])
+        assert by_dept == {"1": ["1", "5"], "2": ["3", "2", "4"]}
+    merged = flat["merge_by_department"]
+    keys = [row.split("\t")[0] for row in merged]
+    assert keys == sorted(keys) and len(merged) == 7
+    joined = sorted(f"{line[-1]}\t{'営業' if line[-1] == '1' else '開発'},{line}"
+                    for line in EMPLOYEES)
+    assert sorted(flat["join_shuffle"]) == joined
+    assert sorted(flat["join_lookup"]) == joined
+    assert sorted(flat["join_bucketed"]) == sorted(
+        row.replace("\t", "\t[", 1) + "]" for row in joined)
