@@ -205,6 +205,40 @@ def staff_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(F.col("places") >= 2))
 
 
+def current_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee file: its valid lines, how many are still the current line
+    of their employee and how many later lines superseded.
+
+    Each employee's lines are ranked newest first in one window over the
+    employee id (groups are one employee's restatements), then counted per
+    file with partial aggregation.
+    """
+    from pyspark.sql import Window
+    valid = employees(spark, data_dir, "drop", (
+        "employee_id", "source_file", "byte_offset", "file_time", "landed_at"))
+    newest_first = Window.partitionBy("employee_id").orderBy(
+        *[F.col(c).desc() for c in RESTATEMENT_ORDER])
+    ranked = valid.withColumn("_current", F.row_number().over(newest_first) == 1)
+    return ranked.groupBy("source_file").agg(
+        F.max("file_time").alias("file_time"),
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.sum(F.col("_current").cast("long")).alias("current_lines"),
+        F.sum((~F.col("_current")).cast("long")).alias("superseded_lines"))
+
+
+def salary_quartiles_by_department(spark: SparkSession, data_dir: str,
+                                   accuracy: int = 10000) -> DataFrame:
+    """Head count and approximate salary quartiles of the current employees of
+    each department; each quartile's rank error is at most employees / accuracy."""
+    quartiles = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
+    stats = (staff_current_upsert(spark, data_dir).groupBy("department_id")
+             .agg(F.count(F.lit(1)).alias("employees"), quartiles.alias("_q")))
+    return stats.select("department_id", "employees",
+                        F.col("_q")[0].cast("int").alias("salary_q1"),
+                        F.col("_q")[1].cast("int").alias("salary_median"),
+                        F.col("_q")[2].cast("int").alias("salary_q3"))
+
+
 def _with_total(df: DataFrame, count_col: str, total_col: str) -> DataFrame:
     """Attach the column total of ``count_col`` (a one-row aggregate that is
     broadcast, so ``df`` is not moved)."""
@@ -403,3 +437,13 @@ GROUP BY source_file, origin
 DEDUPE_LANDED_LINES_SQL = """
 SELECT DISTINCT source_file, byte_offset, line, file_time, landed_at FROM text_lines
 """
+
+CURRENT_LINES_BY_FILE_SQL = f"""
+SELECT source_file, max(file_time) AS file_time, count(*) AS valid_lines,
+       CAST(sum(CASE WHEN rn = 1 THEN 1 ELSE 0 END) AS BIGINT) AS current_lines,
+       CAST(sum(CASE WHEN rn = 1 THEN 0 ELSE 1 END) AS BIGINT) AS superseded_lines
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id
+             ORDER BY file_time DESC, landed_at DESC, source_file DESC, byte_offset DESC) AS rn
+      FROM ({EMPLOYEE_RECORDS_SQL}) WHERE is_valid)
+GROUP BY source_file
+"""

@@ -98,3 +98,23 @@ def test_word_count_folded_totals(spark):
         want.update(t for t in folded.split(" ") if t)
     got = {r["word"]: r["word_count"] for r in words.word_count_folded(spark, data).collect()}
     assert got == dict(want)
+
+
+def test_salary_quartiles_bounds(spark):
+    current = staff.staff_current_upsert(spark, SF).collect()
+    by_dept = {}
+    for r in current:
+        by_dept.setdefault(r["department_id"], []).append(r["salary"])
+    rows = staff.salary_quartiles_by_department(spark, SF).collect()
+    assert {r["department_id"] for r in rows} == set(by_dept)
+    for r in rows:
+        members = by_dept[r["department_id"]]
+        n = len(members)
+        assert r["employees"] == n
+        assert r["salary_q1"] <= r["salary_median"] <= r["salary_q3"]
+        for q, value in ((0.25, r["salary_q1"]), (0.5, r["salary_median"]),
+                         (0.75, r["salary_q3"])):
+            assert value in members
+            below = sum(s < value for s in members)
+            upto = sum(s <= value for s in members)
+            assert below - 0.01 * n <= q * n <= upto + 0.01 * n + 1

@@ -25,6 +25,7 @@ CASES = {
     "age_histogram": (staff.age_histogram, staff.AGE_HISTOGRAM_SQL),
     "oldest_per_department": (staff.oldest_per_department, staff.OLDEST_PER_DEPARTMENT_SQL),
     "late_files": (staff.late_files, staff.LATE_FILES_SQL),
+    "current_lines_by_file": (staff.current_lines_by_file, staff.CURRENT_LINES_BY_FILE_SQL),
     "dedupe_landed_lines": (staff.dedupe_landed_lines, staff.DEDUPE_LANDED_LINES_SQL),
     "department_ingest": (departments.department_ingest, departments.DEPARTMENT_INGEST_SQL),
     "department_current": (departments.department_current,
