@@ -131,7 +131,20 @@ def parse_records(lines: DataFrame, schema: T.StructType, line_col: str = "line"
     if line_col not in carried:
         lines = lines.select(*carried, line_col)
     parsed = _staged_parse(lines, schema, line_col, sep, carried, valid_col)
-    return apply_on_error(parsed, valid_col, on_error, what)
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+    if on_error == "keep":
+        return parsed
+    # Only the parsed fields go through the generator; carried columns pass
+    # by, so later filters on them still reach the scan.
+    produced = [*schema.fieldNames(), valid_col]
+    row = F.array(F.struct(*[F.col(c) for c in produced]))
+    if on_error == "drop":
+        kept = F.when(F.col(valid_col), row)
+    else:
+        message = F.concat(F.lit(f"invalid {what} line in "), _where_from(parsed))
+        kept = F.when(F.col(valid_col), row).otherwise(F.raise_error(message))
+    return parsed.select(*carried, F.inline(kept))
 
 
 def parse_employees(lines: DataFrame, on_error: str = "keep", line_col: str = "line",
