@@ -5,7 +5,8 @@ from linework.operators.approx import (approx_distinct, approx_quantile,
                                        frequent_items, misra_gries)
 from linework.operators.combine import (bucket_of_file, bucketed_join, fits_broadcast,
                                         hash_join, lookup_join, measured_size,
-                                        merge_by_key, shuffle_join, write_bucketed)
+                                        merge_by_key, salted_join, shuffle_join,
+                                        write_bucketed)
 from linework.operators.latest import latest_by
 from linework.operators.project import extract_field, key_by
 from linework.operators.sort import (partial_sort, rank_runs, secondary_sort,
@@ -17,7 +18,7 @@ __all__ = [
     "approx_distinct", "approx_quantile", "average", "average_by", "bucket_of_file",
     "bucketed_join", "extract_field", "fits_broadcast", "frequent_items", "hash_join",
     "key_by", "latest_by", "lookup_join", "measured_size", "merge_by_key", "misra_gries", "partial_sort",
-    "rank_runs", "secondary_sort", "shuffle_join", "sorted_groups", "sum_by",
+    "rank_runs", "salted_join", "secondary_sort", "shuffle_join", "sorted_groups", "sum_by",
     "tokenize", "top_k", "top_k_per_group", "total_sort", "with_layout",
     "word_count", "write_bucketed",
 ]

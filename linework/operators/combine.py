@@ -28,6 +28,26 @@ def shuffle_join(fact: DataFrame, dim: DataFrame, on: list[str] | str,
     return fact.join(dim.hint("merge"), on, how)
 
 
+def salted_join(fact: DataFrame, dim: DataFrame, on: str, salts: int,
+                how: str = "inner") -> DataFrame:
+    """Equi-join that spreads every key over ``salts`` tasks.
+
+    Each fact row takes a salt from a hash of all its columns, so a hot key
+    is split ``salts`` ways; each dim row is repeated once per salt, so every
+    split still meets all its partners.  Use it when one key holds a large
+    share of ``fact`` and adaptive skew splitting is off or does not trigger.
+    Only ``inner`` and ``left`` joins keep their meaning.
+    """
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
+    if how not in ("inner", "left"):
+        raise ValueError("salted joins support 'inner' and 'left' only")
+    salted_fact = fact.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_dim, [on, "_salt"], how).drop("_salt")
+
+
 def measured_size(df: DataFrame) -> tuple[int, int]:
     """Row count and an upper estimate of the bytes of ``df`` (one pass)."""
     widths = []

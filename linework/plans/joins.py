@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from linework.functions.fields import int_field
 from linework.operators.combine import (bucket_of_file, bucketed_join, hash_join,
-                                        lookup_join, merge_by_key, shuffle_join,
-                                        write_bucketed)
+                                        lookup_join, merge_by_key, salted_join,
+                                        shuffle_join, write_bucketed)
 from linework.plans.departments import current_departments
 from linework.plans.inputs import (DEPARTMENT_RECORDS_SQL, EMPLOYEE_RECORDS_SQL,
                                    PAIRS, departments, employees)
@@ -53,12 +53,20 @@ def _valid_departments(spark: SparkSession, data_dir: str, on_bad_department: st
 
 
 def join_dept_name_shuffle(spark: SparkSession, data_dir: str,
-                           on_bad_department: str = "drop") -> DataFrame:
+                           on_bad_department: str = "drop", salts: int | None = None
+                           ) -> DataFrame:
     """Inner join of employee lines and valid department lines by id,
-    shuffling both sides; text is ``name,line``."""
-    joined = shuffle_join(_employee_lines(spark, data_dir),
-                          _valid_departments(spark, data_dir, on_bad_department),
-                          "department_id")
+    shuffling both sides; text is ``name,line``.
+
+    A hot department is split by adaptive skew handling, or explicitly over
+    ``salts`` tasks when given.
+    """
+    staff = _employee_lines(spark, data_dir)
+    depts = _valid_departments(spark, data_dir, on_bad_department)
+    if salts:
+        joined = salted_join(staff, depts, "department_id", salts)
+    else:
+        joined = shuffle_join(staff, depts, "department_id")
     return joined.select(*JOIN_COLUMNS, F.concat_ws(",", "department_name", "line")
                          .alias("text"))
 

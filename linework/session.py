@@ -26,17 +26,46 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task: input splits and post-shuffle partitions.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int,
+               target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` on ``cores``.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_bytes`` (never fewer than twice the cores), and adaptive
+    execution merges the small ones back to that size, so a partition fits
+    in an executor's memory share and spills rarely.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes // 2),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "linework",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``conf`` entries override the defaults; pass ``spark.checkpoint.dir``
-    there on a cluster.
+    With ``input_bytes`` and ``cores`` the partition settings of
+    :func:`scale_conf` are added.  ``conf`` entries override everything;
+    pass ``spark.checkpoint.dir`` there on a cluster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes and cores:
+        settings.update(scale_conf(input_bytes, cores))
+    settings.update(conf or {})
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -116,3 +116,18 @@ def test_merge_clusters_each_department_in_part_order(spark):
     ordered = [r["department_id"] for r in sorted(laid, key=lambda r: (r["part"], r["pos"]))]
     runs = [d for i, d in enumerate(ordered) if i == 0 or ordered[i - 1] != d]
     assert len(runs) == len(set(runs))
+
+
+def test_salted_join_equals_plain_join(spark):
+    data = str(DATA_ROOT / "sf0.001")
+    plain = joins.join_dept_name_shuffle(spark, data)
+    salted = joins.join_dept_name_shuffle(spark, data, salts=5)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
+
+
+def test_scale_conf_sizes_partitions():
+    from linework.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
