@@ -12,6 +12,8 @@ from linework.plans.staff import ages
 from conftest import DATA_ROOT, fresh_dir, landed_rows
 
 SF = str(DATA_ROOT / "sf0.001")
+# The smallest scale and the copy with odd rows (nulls, repeats, repeated keys).
+LAW_DATA = [str(DATA_ROOT / "sf0.001"), str(DATA_ROOT / "odd")]
 
 # The sample employee file of the original batch jobs (names are made up).
 SAMPLE = ["1,佐藤,27,270000,1", "2,田中,30,320000,2", "3,鈴木,27,260000,2",
@@ -39,12 +41,14 @@ def _check_partial(rows, n, descending=False):
             assert seen.setdefault(r["age"], part) == part
 
 
+@pytest.mark.parametrize("data", LAW_DATA)
 @pytest.mark.parametrize("job,descending", [(sorts.sort_by_age_hash, False),
                                             (sorts.sort_by_age_desc, True),
                                             (sorts.sort_by_age_classic_layout, False)])
-def test_partial_sorts(spark, job, descending):
-    rows = job(spark, SF, n=3).collect()
-    assert len(rows) == ages(spark, SF, "drop").count()
+def test_partial_sorts(spark, job, descending, data):
+    rows = job(spark, data, n=3).collect()
+    assert len(rows) == ages(spark, data, "drop").count()
+    assert len({(r["source_file"], r["byte_offset"]) for r in rows}) == len(rows)
     _check_partial(rows, 3, descending)
 
 
@@ -53,8 +57,9 @@ def test_classic_layout_places_by_age(spark):
     assert all(r["part"] == r["age"] % 5 for r in rows)
 
 
-def test_total_sort_laws(spark):
-    rows = sorts.sort_by_age_total(spark, SF, n=4).collect()
+@pytest.mark.parametrize("data", LAW_DATA)
+def test_total_sort_laws(spark, data):
+    rows = sorts.sort_by_age_total(spark, data, n=4).collect()
     ordered = sorted(rows, key=lambda r: r["global_pos"])
     assert [r["global_pos"] for r in ordered] == list(range(1, len(rows) + 1))
     assert [r["age"] for r in ordered] == sorted(r["age"] for r in rows)
@@ -62,9 +67,10 @@ def test_total_sort_laws(spark):
     _check_partial(rows, 4)
 
 
-def test_secondary_sort_laws(spark):
+@pytest.mark.parametrize("data", LAW_DATA)
+def test_secondary_sort_laws(spark, data):
     for job in (sorts.sort_by_dept_age_secondary, sorts.sort_by_dept_age_classic_layout):
-        rows = job(spark, SF, n=3).collect()
+        rows = job(spark, data, n=3).collect()
         parts = _by_part(rows)
         home = {}
         for part, members in parts.items():
@@ -123,10 +129,11 @@ def test_classic_layout_writes_every_part(spark, scratch, make_data):
     assert numbers == [0, 1, 2]
 
 
-def test_words_sorted_by_count(spark):
-    rows = words.words_sorted_by_count(spark, SF, n=3).collect()
+@pytest.mark.parametrize("data", LAW_DATA)
+def test_words_sorted_by_count(spark, data):
+    rows = words.words_sorted_by_count(spark, data, n=3).collect()
     ordered = sorted(rows, key=lambda r: r["global_pos"])
-    expected = sorted(words.word_count(spark, SF).collect(),
+    expected = sorted(words.word_count(spark, data).collect(),
                       key=lambda r: (-r["word_count"], r["word"].encode("utf-8")))
     assert [r["word"] for r in ordered] == [r["word"] for r in expected]
     assert [r["part"] for r in ordered] == sorted(r["part"] for r in rows)
