@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linework.plans.inputs import (AGE_FIELD_SQL, EMPLOYEE_RECORDS_SQL, PAIRS, STAFF,
-                                   TEXT, employees, lines)
+from linework.plans.inputs import (AGE_FIELD_SQL, EMPLOYEE_RECORDS_SQL, PAIRS, TEXT,
+                                   employees, lines)
 from linework.plans.staff import ages
 from linework.session import scratch_path
-from linework.sources.kv_text import read_kv_text, split_kv, write_kv_text
+from linework.sources.kv_text import split_kv, write_kv_text
 from linework.sources.landed import file_name, read_landed
 from linework.sources.sequence_file import read_sequence_file, write_sequence_file
 from linework.sources.text_files import read_files_by_key, write_files_by_key
@@ -38,11 +38,6 @@ def kv_text_write(spark: SparkSession, data_dir: str, mode: str = "replace",
     return count_lines(back, [])
 
 
-def read_back_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs read back from a key/value text folder."""
-    return read_kv_text(spark, folder)
-
-
 def text_line_scan(spark: SparkSession, data_dir: str, folder: str | None = None
                    ) -> DataFrame:
     """Write every text file back as CRLF text (lines in offset order), read
@@ -120,5 +115,3 @@ SELECT department_id, line, count(*) AS n FROM ({EMPLOYEE_RECORDS_SQL}) WHERE is
 GROUP BY department_id, line
 """
 
-__all__ = ["STAFF", "count_lines", "kv_text_scan", "kv_text_write", "read_back_pairs",
-           "sequence_file_round_trip", "text_line_scan", "write_staff_by_department"]

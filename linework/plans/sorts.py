@@ -14,7 +14,6 @@ are broken by (source_file, byte_offset) so reruns lay rows out the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linework.functions.placement import masked_hash_part, times127_part
 from linework.operators.sort import partial_sort, secondary_sort, sorted_groups, total_sort

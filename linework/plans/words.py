@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.tokens import fold_text, tokens
-from linework.operators.approx import approx_distinct, frequent_items
+from linework.operators.approx import frequent_items
 from linework.operators.sort import total_sort
 from linework.operators.text import tokenize, word_count as count_words
 from linework.operators.topk import top_k
@@ -153,13 +153,6 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100,
     return frequent_items(words, "word", k, capacity, "word_count_est")
 
 
-__all__ = ["approx_distinct", "approx_distinct_words", "approx_top_words",
-           "count_words_in_folder", "distinct_words", "line_stats_by_file",
-           "repeated_text_lines", "tokenize_lines", "top_words", "word_count",
-           "word_count_by_file", "word_count_folded", "word_file_index",
-           "words_sorted_by_count", "write_words_by_count"]
-
-
 # --- DuckDB statements of the same results --------------------------------
 
 TEXT_TOKENS_SQL = f"""

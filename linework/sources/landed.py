@@ -9,7 +9,8 @@ lines deduplicate on that identity first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_ID = ("source_file", "byte_offset")
@@ -55,7 +56,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def file_name(path_col):
+def file_name(path_col: Column | str) -> Column:
     """The last path element of a ``source_file`` column."""
-    from pyspark.sql import functions as F
     return F.regexp_extract(path_col, r"([^/]*)\z", 1)

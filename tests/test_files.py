@@ -5,7 +5,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from linework.plans import exports, words
 from linework.sources.kv_text import read_kv_text, resolve_folder, write_kv_text

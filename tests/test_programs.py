@@ -6,7 +6,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linework.operators import (average, average_by, extract_field, key_by, lookup_join,
                                 secondary_sort, sorted_groups, sum_by, word_count)

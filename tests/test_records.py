@@ -1,7 +1,6 @@
 """Lenient record parsing, strict integer fields, tokens and key/value splits."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from linework.functions.fields import int_field, split_fields, split_pair
 from linework.functions.placement import masked_hash_part, times127_part
