@@ -18,7 +18,7 @@ from linework.operators.combine import lookup_join
 from linework.operators.latest import latest_by
 from linework.operators.text import word_count
 from linework.sources.landed import distinct_lines
-from linework.sources.records import apply_on_error, parse_employees
+from linework.sources.records import apply_on_error, parse_departments, parse_employees
 
 COMMIT_MARKER = "_COMMITTED"
 RUN_PREFIX = "run="
@@ -27,6 +27,10 @@ RUN_PREFIX = "run="
 RESTATEMENT_ORDER = ["file_time", "landed_at", "source_file", "byte_offset"]
 EMPLOYEE_TABLE_COLUMNS = ["employee_id", "employee_name", "age", "salary", "department_id",
                           "source_file", "byte_offset", "file_time", "landed_at"]
+# Order that decides which department line is current, and the stored columns.
+DEPARTMENT_ORDER = ["file_time", "byte_offset", "source_file"]
+DEPARTMENT_TABLE_COLUMNS = ["department_id", "department_name", "source_file", "byte_offset",
+                            "file_time"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -108,26 +112,26 @@ def word_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/totals")
 
 
-def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> int:
-    """One incremental employee-table run; returns its run number.
+def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key: str,
+               order: list[str], columns: list[str], table_name: str, until=None) -> int:
+    """One incremental run of a keyed current table; returns its run number.
 
-    Valid lines of the new files are merged by employee id into the previous
-    table; a row is replaced only by a later line (file time, landing time,
-    file, offset).  Invalid lines of the run go to its quarantine folder.
+    ``parse`` turns landed lines into records with ``is_valid``.  Valid
+    records of the new files are merged by ``key`` into the previous table;
+    a row is replaced only by a record later in ``order``.  Invalid lines of
+    the run go to its quarantine folder.
     """
     committed, highest = list_runs(spark, state_dir)
     number = highest + 1
     run_dir = _run_dir(state_dir, number)
     fresh = new_lines(spark, lines, state_dir, committed, until)
-    parsed = parse_employees(fresh)
-    candidates = apply_on_error(parsed, "is_valid", "drop", "employee").select(
-        *EMPLOYEE_TABLE_COLUMNS)
+    parsed = parse(fresh)
+    candidates = apply_on_error(parsed, "is_valid", "drop", "record").select(*columns)
     if committed:
-        previous = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/employees")
+        previous = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/{table_name}")
         candidates = previous.unionByName(candidates)
-    table = latest_by(candidates, ["employee_id"], RESTATEMENT_ORDER,
-                      EMPLOYEE_TABLE_COLUMNS[1:])
-    table.write.mode("errorifexists").parquet(f"{run_dir}/employees")
+    table = latest_by(candidates, [key], order, [c for c in columns if c != key])
+    table.write.mode("errorifexists").parquet(f"{run_dir}/{table_name}")
     (distinct_lines(parsed.where(~F.col("is_valid"))
                     .select("source_file", "byte_offset", "line"))
         .write.mode("errorifexists").parquet(f"{run_dir}/quarantine"))
@@ -137,6 +141,29 @@ def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, unti
     return number
 
 
+def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> int:
+    """One incremental run of the current employee table (latest by file
+    time, landing time, file, offset)."""
+    return upsert_run(spark, lines, state_dir, parse_employees, "employee_id",
+                      RESTATEMENT_ORDER, EMPLOYEE_TABLE_COLUMNS, "employees", until)
+
+
+def department_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str,
+                          until=None) -> int:
+    """One incremental run of the current department table (latest by file
+    time, then offset)."""
+    return upsert_run(spark, lines, state_dir, parse_departments, "department_id",
+                      DEPARTMENT_ORDER, DEPARTMENT_TABLE_COLUMNS, "departments", until)
+
+
+def department_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored department table of the last committed run."""
+    committed, _ = list_runs(spark, state_dir)
+    if not committed:
+        raise FileNotFoundError(f"no committed run under {state_dir}")
+    return spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/departments")
+
+
 def staff_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The stored employee table of the last committed run."""
     committed, _ = list_runs(spark, state_dir)

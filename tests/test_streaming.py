@@ -153,3 +153,16 @@ def test_changelog_ignores_partial_attempts_and_replays(spark, scratch):
     got = {r["word"]: r["word_count"]
            for r in read_changelog(spark, table, ["word"], ["word_count"]).collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_department_upsert_runs_equal_current_list(spark, scratch):
+    from linework.plans.departments import department_current
+    data = str(DATA_ROOT / "sf0.01")
+    lines = spark.read.parquet(f"{data}/dept_lines.parquet")
+    state = fresh_dir(scratch, "dept_runs")
+    for until in incremental.landing_cutoffs(lines, 2):
+        incremental.department_upsert_run(spark, lines, state, until)
+    got = incremental.department_table(spark, state)
+    want = department_current(spark, data)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
