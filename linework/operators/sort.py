@@ -9,8 +9,10 @@ so that repeated runs lay rows out identically.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # monotonically_increasing_id keeps the record number in its low 33 bits.
 _RECORD_MASK = (1 << 33) - 1
@@ -123,10 +125,6 @@ def rank_runs(df: DataFrame, keys: list[str], rank_col: str = "rank") -> DataFra
     The partition must already hold each key's rows together; the count
     carries over from one Arrow batch to the next.
     """
-    import pandas as pd
-
-    from pyspark.sql import types as T
-
     schema = T.StructType([*df.schema.fields, T.StructField(rank_col, T.LongType())])
 
     def number(batches):

@@ -8,7 +8,8 @@ pick a latest or extreme row need no deduplication at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from linework.operators.topk import top_k_per_group
 from linework.plans.inputs import (AGE_FIELD_SQL, CURRENT_EMPLOYEES_SQL,
                                    EMPLOYEE_COLUMNS, EMPLOYEE_RECORDS_SQL, STAFF,
                                    TEXT, employees, lines)
+from linework.sources.kv_text import write_kv_text
 from linework.sources.landed import distinct_lines, read_landed
 from linework.sources.records import apply_on_error, parse_employees
 
@@ -69,7 +71,9 @@ def write_employee_tables(spark: SparkSession, data_dir: str, employee_path: str
     raw = read_landed(spark, data_dir, STAFF)
     parsed = distinct_lines(parse_employees(raw).withColumn("reason",
                                                             quarantine_reason("line")))
-    parsed = parsed.persist()
+    # Kept in memory and on local disk between the two writes; lost blocks are
+    # recomputed from the lines.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (parsed.where("is_valid").select("source_file", "byte_offset", *EMPLOYEE_COLUMNS,
                                          "file_time", "landed_at")
@@ -132,7 +136,6 @@ def average_age(spark: SparkSession, data_dir: str, on_error: str = "drop") -> D
 def write_average_age(spark: SparkSession, data_dir: str, output_path: str,
                       on_error: str = "fail", mode: str = "error") -> str:
     """Write the mean age as a single text line."""
-    from linework.sources.kv_text import write_kv_text
     result = average_age(spark, data_dir, on_error).coalesce(1)
     return write_kv_text(result, output_path, None, "avg_age", mode=mode)
 
@@ -213,7 +216,6 @@ def current_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     employee id (groups are one employee's restatements), then counted per
     file with partial aggregation.
     """
-    from pyspark.sql import Window
     valid = employees(spark, data_dir, "drop", (
         "employee_id", "source_file", "byte_offset", "file_time", "landed_at"))
     newest_first = Window.partitionBy("employee_id").orderBy(
