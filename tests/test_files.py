@@ -103,3 +103,25 @@ def test_staff_export_spreads_a_large_department(spark, make_data, scratch):
     assert sum(r["n"] for r in rows) == 401
     assert len(glob.glob(f"{folder}/department_id=7/*.txt")) >= 2
     assert len(glob.glob(f"{folder}/department_id=3/*.txt")) == 1
+
+
+def test_employee_tables_and_quarantine(spark, scratch):
+    from linework.plans import staff
+    from conftest import DATA_ROOT
+    data = str(DATA_ROOT / "odd")
+    out = fresh_dir(scratch, "employee_tables")
+    staff.write_employee_tables(spark, data, f"{out}/employees", f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/employees")
+    valid = staff.employee_ingest(spark, data, "drop")
+    assert stored.count() == valid.count()
+    assert stored.select("source_file", "byte_offset").exceptAll(
+        valid.select("source_file", "byte_offset")).count() == 0
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    expected = staff.employee_quarantine(spark, data)
+    assert quarantined.count() == expected.count()
+    assert quarantined.exceptAll(expected.select(*quarantined.columns)).count() == 0
+    staff.write_deduplicated(spark, data, f"{out}/lines")
+    assert spark.read.parquet(f"{out}/lines").count() == staff.dedupe_landed_lines(
+        spark, data).count()
+    with pytest.raises(Exception):
+        staff.write_deduplicated(spark, data, f"{out}/lines")
