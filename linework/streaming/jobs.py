@@ -31,7 +31,18 @@ DAY_WATERMARK = "73 hours"
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
-           sink: str | None = None, path: str | None = None, batch_fn=None):
+           sink: str | None = None, path: str | None = None, batch_fn=None,
+           state_partitions: int | None = None):
+    """Start a query whose stateful operators keep ``state_partitions`` state
+    partitions (default: one per core of the cluster).
+
+    Every micro-batch visits every state partition, so the count should
+    follow the size of the state, not a batch default.  It is fixed by the
+    first run and recorded in the checkpoint; the setting applies only to
+    the session copy the query takes when it starts.
+    """
+    spark = df.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
@@ -39,18 +50,23 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
         writer = writer.format(sink).option("path", path)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(
         processingTime="10 seconds")
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_word_totals(lines: DataFrame, table: str, checkpoint: str,
-                      trigger_once: bool = True):
+                      trigger_once: bool = True, state_partitions: int | None = None):
     """Running word totals of a text-line stream into a changelog table."""
     distinct = distinct_stream_lines(lines.select("source_file", "byte_offset", "line",
                                                   "landed_at"))
     counts = tokenize(distinct, "line", "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("word_count"))
     return _start(counts, checkpoint, "update", trigger_once,
-                  batch_fn=changelog_writer(table))
+                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
 def word_totals_table(spark: SparkSession, table: str) -> DataFrame:
@@ -59,7 +75,7 @@ def word_totals_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_department_ages(lines: DataFrame, table: str, checkpoint: str,
-                          trigger_once: bool = True):
+                          trigger_once: bool = True, state_partitions: int | None = None):
     """Running age sums and line counts per department (lenient parse, every
     line counted once) into a changelog table."""
     distinct = distinct_stream_lines(lines.select("source_file", "byte_offset", "line",
@@ -69,7 +85,7 @@ def start_department_ages(lines: DataFrame, table: str, checkpoint: str,
         F.sum(F.col("age").cast("long")).alias("age_sum"),
         F.count(F.lit(1)).alias("lines"))
     return _start(sums, checkpoint, "update", trigger_once,
-                  batch_fn=changelog_writer(table))
+                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
 def department_ages_table(spark: SparkSession, table: str) -> DataFrame:
@@ -80,7 +96,8 @@ def department_ages_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_staff_enrichment(lines: DataFrame, lookup: DataFrame, path: str,
-                           checkpoint: str, trigger_once: bool = True):
+                           checkpoint: str, trigger_once: bool = True,
+                           state_partitions: int | None = None):
     """Append every new employee line with its department name (null when
     unknown) to a Parquet table; ``lookup`` is the static department list.
 
@@ -93,7 +110,8 @@ def start_staff_enrichment(lines: DataFrame, lookup: DataFrame, path: str,
     side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
     enriched = parsed.join(side, "department_id", "left").select(
         "department_id", "department_name", "source_file", "byte_offset", "line")
-    return _start(enriched, checkpoint, "append", trigger_once, sink="parquet", path=path)
+    return _start(enriched, checkpoint, "append", trigger_once, sink="parquet", path=path,
+                  state_partitions=state_partitions)
 
 
 def enriched_staff_table(spark: SparkSession, path: str) -> DataFrame:
@@ -102,7 +120,7 @@ def enriched_staff_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_daily_word_counts(lines: DataFrame, path: str, checkpoint: str,
-                            trigger_once: bool = True):
+                            trigger_once: bool = True, state_partitions: int | None = None):
     """Word counts per calendar day of ``file_time``, appended once per day.
 
     A line counts for its day only if it lands at most two days after the
@@ -121,7 +139,8 @@ def start_daily_word_counts(lines: DataFrame, path: str, checkpoint: str,
     out = counts.select(instant_to_ntz("window.start").alias("window_start"),
                         instant_to_ntz("window.end").alias("window_end"), "word",
                         "word_count")
-    return _start(out, checkpoint, "append", trigger_once, sink="parquet", path=path)
+    return _start(out, checkpoint, "append", trigger_once, sink="parquet", path=path,
+                  state_partitions=state_partitions)
 
 
 def daily_word_counts_table(spark: SparkSession, path: str) -> DataFrame:
