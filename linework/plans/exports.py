@@ -67,14 +67,16 @@ def write_staff_by_department(spark: SparkSession, data_dir: str, parts: int | N
 
     Rows are range-partitioned on (department_id, source_file, byte_offset),
     so a large department is spread over several tasks and files while small
-    ones share a task.
+    ones share a task.  Without ``parts`` adaptive execution merges small
+    ranges to the advisory partition size.
     """
     target = folder or scratch_path(spark, "staff_by_department")
     valid = employees(spark, data_dir, "drop",
                       ("department_id", "source_file", "byte_offset", "line"))
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (valid.repartitionByRange(n, "department_id", "source_file", "byte_offset")
-          .select("department_id", "line")
+    order = ("department_id", "source_file", "byte_offset")
+    placed = (valid.repartitionByRange(parts, *order) if parts
+              else valid.repartitionByRange(*order))
+    (placed.select("department_id", "line")
           .write.mode("errorifexists").partitionBy("department_id").text(target))
     back = read_files_by_key(spark, target, "department_id", key_type=T.IntegerType())
     return count_lines(back, ["department_id"])
