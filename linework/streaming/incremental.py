@@ -2,15 +2,24 @@
 
 A state folder holds one sub-folder per run, ``run=<n>``.  A run reads the
 files no committed run has processed, merges their contribution into the
-previous run's table, writes the new table, the list of files it processed
-and (for employees) a quarantine of invalid lines into its own folder, and
-commits by writing a ``_COMMITTED`` marker last.  A run that stops midway
-leaves no marker; later runs ignore its folder and take a fresh number, so a
-failed run never changes the stored result and nothing is deleted.
+stored table, writes what changed, the list of files it processed and (for
+keyed tables) a quarantine of invalid lines into its own folder, and commits
+by writing a ``_COMMITTED`` marker last.  A run that stops midway leaves no
+marker; later runs ignore its folder and take a fresh number, so a failed
+run never changes the stored result and nothing is deleted.
+
+Stored tables are split into hash buckets of their key (``bucket=<b>``
+sub-folders).  A run rewrites only the buckets its new lines touch; the
+current table takes every bucket from the latest committed run that wrote
+it.  A run therefore costs the size of its new data and of the buckets it
+touches, not of the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +31,9 @@ from linework.sources.records import apply_on_error, parse_departments, parse_em
 
 COMMIT_MARKER = "_COMMITTED"
 RUN_PREFIX = "run="
+BUCKET_COL = "bucket"
+# Hash buckets of a stored table; fixed for the life of a state folder.
+BUCKETS = 64
 
 # Order that decides which restatement of an employee is current.
 RESTATEMENT_ORDER = ["file_time", "landed_at", "source_file", "byte_offset"]
@@ -65,6 +77,62 @@ def _commit(spark: SparkSession, run_dir: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(root, COMMIT_MARKER), False).close()
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
+    """The stored bucket of a key value."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def current_buckets(spark: SparkSession, state_dir: str, table: str,
+                    runs: list[int]) -> dict[int, str]:
+    """Per bucket, the folder of the latest committed run that wrote it."""
+    found: dict[int, str] = {}
+    for run in runs:
+        _, root, fs = _fs(spark, f"{_run_dir(state_dir, run)}/{table}")
+        if not fs.exists(root):
+            continue
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET_COL}="):
+                found[int(name[len(BUCKET_COL) + 1:])] = status.getPath().toString()
+    return found
+
+
+def read_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """The current stored table: every bucket from its latest committed run."""
+    committed, _ = list_runs(spark, state_dir)
+    paths = list(current_buckets(spark, state_dir, table, committed).values())
+    if not paths:
+        raise FileNotFoundError(f"no committed {table} under {state_dir}")
+    return spark.read.parquet(*paths)
+
+
+def merge_into_buckets(spark: SparkSession, state_dir: str, runs: list[int], table: str,
+                       changes: DataFrame, key: str,
+                       merge: Callable[[DataFrame], DataFrame], run_dir: str) -> None:
+    """Merge ``changes`` into the buckets they touch and write those buckets.
+
+    ``merge`` reduces the union of stored and new rows (with ``bucket``) to
+    the new stored rows of those buckets, keeping ``bucket``.  The touched
+    bucket numbers (at most ``BUCKETS``) are read back to pick the stored
+    folders to merge with; the new rows are kept for that second pass.
+    """
+    keyed = changes.withColumn(BUCKET_COL, bucket_of(key)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = {r[0] for r in keyed.select(BUCKET_COL).distinct().collect()}
+        stored = current_buckets(spark, state_dir, table, runs)
+        previous = [stored[b] for b in sorted(touched) if b in stored]
+        rows = keyed
+        if previous:
+            old = spark.read.parquet(*previous).withColumn(BUCKET_COL, bucket_of(key))
+            rows = old.unionByName(keyed)
+        merged = merge(rows)
+        merged.write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(
+            f"{run_dir}/{table}")
+    finally:
+        keyed.unpersist()
+
+
 def processed_files(spark: SparkSession, state_dir: str, runs: list[int]) -> DataFrame | None:
     """Source files recorded by the given committed runs."""
     if not runs:
@@ -86,6 +154,11 @@ def new_lines(spark: SparkSession, lines: DataFrame, state_dir: str, runs: list[
     return lookup_join(fresh, done, "source_file", "left_anti")
 
 
+def _record_files(fresh: DataFrame, run_dir: str) -> None:
+    fresh.select("source_file").distinct().write.mode("errorifexists").parquet(
+        f"{run_dir}/files")
+
+
 def word_count_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> int:
     """One incremental word-count run; returns its run number."""
     committed, highest = list_runs(spark, state_dir)
@@ -93,23 +166,19 @@ def word_count_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=
     run_dir = _run_dir(state_dir, number)
     fresh = new_lines(spark, lines, state_dir, committed, until)
     counts = word_count(distinct_lines(fresh.select("source_file", "byte_offset", "line")))
-    if committed:
-        previous = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/totals")
-        counts = (previous.unionByName(counts).groupBy("word")
-                  .agg(F.sum("word_count").alias("word_count")))
-    counts.write.mode("errorifexists").parquet(f"{run_dir}/totals")
-    fresh.select("source_file").distinct().write.mode("errorifexists").parquet(
-        f"{run_dir}/files")
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word", BUCKET_COL).agg(F.sum("word_count").alias("word_count"))
+
+    merge_into_buckets(spark, state_dir, committed, "totals", counts, "word", add, run_dir)
+    _record_files(fresh, run_dir)
     _commit(spark, run_dir)
     return number
 
 
 def word_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored totals of the last committed run."""
-    committed, _ = list_runs(spark, state_dir)
-    if not committed:
-        raise FileNotFoundError(f"no committed run under {state_dir}")
-    return spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/totals")
+    """The stored word totals."""
+    return read_table(spark, state_dir, "totals").select("word", "word_count")
 
 
 def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key: str,
@@ -117,8 +186,8 @@ def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key
     """One incremental run of a keyed current table; returns its run number.
 
     ``parse`` turns landed lines into records with ``is_valid``.  Valid
-    records of the new files are merged by ``key`` into the previous table;
-    a row is replaced only by a record later in ``order``.  Invalid lines of
+    records of the new files are merged by ``key`` into the stored table; a
+    row is replaced only by a record later in ``order``.  Invalid lines of
     the run go to its quarantine folder.
     """
     committed, highest = list_runs(spark, state_dir)
@@ -127,16 +196,17 @@ def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key
     fresh = new_lines(spark, lines, state_dir, committed, until)
     parsed = parse(fresh)
     candidates = apply_on_error(parsed, "is_valid", "drop", "record").select(*columns)
-    if committed:
-        previous = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/{table_name}")
-        candidates = previous.unionByName(candidates)
-    table = latest_by(candidates, [key], order, [c for c in columns if c != key])
-    table.write.mode("errorifexists").parquet(f"{run_dir}/{table_name}")
+    values = [c for c in columns if c != key]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, [key, BUCKET_COL], order, values)
+
+    merge_into_buckets(spark, state_dir, committed, table_name, candidates, key, latest,
+                       run_dir)
     (distinct_lines(parsed.where(~F.col("is_valid"))
                     .select("source_file", "byte_offset", "line"))
         .write.mode("errorifexists").parquet(f"{run_dir}/quarantine"))
-    fresh.select("source_file").distinct().write.mode("errorifexists").parquet(
-        f"{run_dir}/files")
+    _record_files(fresh, run_dir)
     _commit(spark, run_dir)
     return number
 
@@ -157,20 +227,13 @@ def department_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str,
 
 
 def department_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored department table of the last committed run."""
-    committed, _ = list_runs(spark, state_dir)
-    if not committed:
-        raise FileNotFoundError(f"no committed run under {state_dir}")
-    return spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/departments")
+    """The stored department table."""
+    return read_table(spark, state_dir, "departments").select(*DEPARTMENT_TABLE_COLUMNS)
 
 
 def staff_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored employee table of the last committed run."""
-    committed, _ = list_runs(spark, state_dir)
-    if not committed:
-        raise FileNotFoundError(f"no committed run under {state_dir}")
-    table = spark.read.parquet(f"{_run_dir(state_dir, committed[-1])}/employees")
-    return table.select(*EMPLOYEE_TABLE_COLUMNS[:-1])
+    """The stored employee table."""
+    return read_table(spark, state_dir, "employees").select(*EMPLOYEE_TABLE_COLUMNS[:-1])
 
 
 def landing_cutoffs(lines: DataFrame, runs: int) -> list:

@@ -166,3 +166,20 @@ def test_department_upsert_runs_equal_current_list(spark, scratch):
     want = department_current(spark, data)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_small_run_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+    # Made-up employee files: a full list, then a later fix restating two ids.
+    full = landed_rows("staff/full.csv", [f"{i},n{i},30,100,1" for i in range(1, 201)], BASE)
+    fix = landed_rows("staff/fix.csv", ["7,n7,31,100,2", "9,n9,30,100,1"], BASE + DAY,
+                      BASE + 2 * DAY)
+    lines = spark.createDataFrame(full + fix, LANDED_SCHEMA)
+    state = fresh_dir(scratch, "bucket_runs")
+    incremental.staff_upsert_run(spark, lines, state, BASE + DAY)
+    second = incremental.staff_upsert_run(spark, lines, state)
+    written = glob.glob(f"{state}/run={second:06d}/employees/bucket=*")
+    assert 1 <= len(written) <= 2
+    table = {r["employee_id"]: (r["age"], r["department_id"])
+             for r in incremental.staff_table(spark, state).collect()}
+    assert len(table) == 200 and table[7] == (31, 2) and table[9] == (30, 1)
