@@ -92,9 +92,19 @@ def write_words_by_count(spark: SparkSession, data_dir: str, output_path: str,
 
 
 def word_count_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts after NFKC normalisation and Unicode lower-casing."""
-    folded = _text(spark, data_dir).select(fold_text("line").alias("line"))
-    return count_words(folded)
+    """Word counts after NFKC normalisation and Unicode lower-casing.
+
+    Folding a line equals folding each of its raw tokens: the delimiters
+    neither compose nor decompose with their neighbours, and a token's edges
+    see the same case context either way.  So the raw words are counted in
+    the JVM first and only the distinct words pass through the Python fold;
+    a folded word may split again (no-break and ideographic spaces become
+    spaces), and the pieces' counts are summed.
+    """
+    raw = count_words(_text(spark, data_dir))
+    folded = raw.select(fold_text("word").alias("folded"), "word_count")
+    pieces = folded.select(F.explode(tokens("folded")).alias("word"), "word_count")
+    return pieces.groupBy("word").agg(F.sum("word_count").alias("word_count"))
 
 
 def line_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
