@@ -32,8 +32,11 @@ from linework.sources.records import apply_on_error, parse_departments, parse_em
 COMMIT_MARKER = "_COMMITTED"
 RUN_PREFIX = "run="
 BUCKET_COL = "bucket"
-# Hash buckets of a stored table; fixed for the life of a state folder.
-BUCKETS = 64
+# Hash buckets of a stored table.  The first run of a state folder records
+# the count and later runs keep it.  Unless given, it follows the session's
+# shuffle partitions, which are sized to the data and cluster; a bucket should
+# stay a comfortable task (a few hundred MB).
+LAYOUT_DIR = "_layout"
 
 # Order that decides which restatement of an employee is current.
 RESTATEMENT_ORDER = ["file_time", "landed_at", "source_file", "byte_offset"]
@@ -77,11 +80,24 @@ def _commit(spark: SparkSession, run_dir: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(root, COMMIT_MARKER), False).close()
 
 
-def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
+def bucket_of(key: str, buckets: int) -> F.Column:
     """The stored bucket of a key value."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def bucket_count(spark: SparkSession, state_dir: str, requested: int | None = None) -> int:
+    """The bucket count of a state folder, recorded on first use."""
+    jvm, root, fs = _fs(spark, f"{state_dir.rstrip('/')}/{LAYOUT_DIR}")
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("buckets="):
+                return int(name[len("buckets="):])
+    count = requested or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root, f"buckets={count}"))
+    return count
+
+
 def current_buckets(spark: SparkSession, state_dir: str, table: str,
                     runs: list[int]) -> dict[int, str]:
     """Per bucket, the folder of the latest committed run that wrote it."""
@@ -108,15 +124,18 @@ def read_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
 
 def merge_into_buckets(spark: SparkSession, state_dir: str, runs: list[int], table: str,
                        changes: DataFrame, key: str,
-                       merge: Callable[[DataFrame], DataFrame], run_dir: str) -> None:
+                       merge: Callable[[DataFrame], DataFrame], run_dir: str,
+                       buckets: int) -> None:
     """Merge ``changes`` into the buckets they touch and write those buckets.
 
     ``merge`` reduces the union of stored and new rows (with ``bucket``) to
     the new stored rows of those buckets, keeping ``bucket``.  The touched
-    bucket numbers (at most ``BUCKETS``) are read back to pick the stored
-    folders to merge with; the new rows are kept for that second pass.
+    bucket numbers (at most ``buckets``) are read back to pick the stored
+    folders to merge with; the new rows are kept for that second pass.  Rows
+    are clustered by bucket once, which also serves the merge, so every
+    bucket is written as one file by one task.
     """
-    keyed = changes.withColumn(BUCKET_COL, bucket_of(key)).persist(
+    keyed = changes.withColumn(BUCKET_COL, bucket_of(key, buckets)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         touched = {r[0] for r in keyed.select(BUCKET_COL).distinct().collect()}
@@ -124,9 +143,10 @@ def merge_into_buckets(spark: SparkSession, state_dir: str, runs: list[int], tab
         previous = [stored[b] for b in sorted(touched) if b in stored]
         rows = keyed
         if previous:
-            old = spark.read.parquet(*previous).withColumn(BUCKET_COL, bucket_of(key))
+            old = spark.read.parquet(*previous).withColumn(BUCKET_COL,
+                                                           bucket_of(key, buckets))
             rows = old.unionByName(keyed)
-        merged = merge(rows)
+        merged = merge(rows.repartition(BUCKET_COL))
         merged.write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(
             f"{run_dir}/{table}")
     finally:
@@ -159,8 +179,10 @@ def _record_files(fresh: DataFrame, run_dir: str) -> None:
         f"{run_dir}/files")
 
 
-def word_count_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> int:
+def word_count_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None,
+                   buckets: int | None = None) -> int:
     """One incremental word-count run; returns its run number."""
+    buckets = bucket_count(spark, state_dir, buckets)
     committed, highest = list_runs(spark, state_dir)
     number = highest + 1
     run_dir = _run_dir(state_dir, number)
@@ -170,7 +192,8 @@ def word_count_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=
     def add(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word", BUCKET_COL).agg(F.sum("word_count").alias("word_count"))
 
-    merge_into_buckets(spark, state_dir, committed, "totals", counts, "word", add, run_dir)
+    merge_into_buckets(spark, state_dir, committed, "totals", counts, "word", add, run_dir,
+                       buckets)
     _record_files(fresh, run_dir)
     _commit(spark, run_dir)
     return number
@@ -182,7 +205,8 @@ def word_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key: str,
-               order: list[str], columns: list[str], table_name: str, until=None) -> int:
+               order: list[str], columns: list[str], table_name: str, until=None,
+               buckets: int | None = None) -> int:
     """One incremental run of a keyed current table; returns its run number.
 
     ``parse`` turns landed lines into records with ``is_valid``.  Valid
@@ -190,6 +214,7 @@ def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key
     row is replaced only by a record later in ``order``.  Invalid lines of
     the run go to its quarantine folder.
     """
+    buckets = bucket_count(spark, state_dir, buckets)
     committed, highest = list_runs(spark, state_dir)
     number = highest + 1
     run_dir = _run_dir(state_dir, number)
@@ -202,7 +227,7 @@ def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key
         return latest_by(rows, [key, BUCKET_COL], order, values)
 
     merge_into_buckets(spark, state_dir, committed, table_name, candidates, key, latest,
-                       run_dir)
+                       run_dir, buckets)
     (distinct_lines(parsed.where(~F.col("is_valid"))
                     .select("source_file", "byte_offset", "line"))
         .write.mode("errorifexists").parquet(f"{run_dir}/quarantine"))
@@ -211,19 +236,21 @@ def upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, parse, key
     return number
 
 
-def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> int:
+def staff_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str, until=None,
+                     buckets: int | None = None) -> int:
     """One incremental run of the current employee table (latest by file
     time, landing time, file, offset)."""
     return upsert_run(spark, lines, state_dir, parse_employees, "employee_id",
-                      RESTATEMENT_ORDER, EMPLOYEE_TABLE_COLUMNS, "employees", until)
+                      RESTATEMENT_ORDER, EMPLOYEE_TABLE_COLUMNS, "employees", until, buckets)
 
 
 def department_upsert_run(spark: SparkSession, lines: DataFrame, state_dir: str,
-                          until=None) -> int:
+                          until=None, buckets: int | None = None) -> int:
     """One incremental run of the current department table (latest by file
     time, then offset)."""
     return upsert_run(spark, lines, state_dir, parse_departments, "department_id",
-                      DEPARTMENT_ORDER, DEPARTMENT_TABLE_COLUMNS, "departments", until)
+                      DEPARTMENT_ORDER, DEPARTMENT_TABLE_COLUMNS, "departments", until,
+                      buckets)
 
 
 def department_table(spark: SparkSession, state_dir: str) -> DataFrame:
