@@ -1,6 +1,7 @@
 """Lenient record parsing, strict integer fields, tokens and key/value splits."""
 
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from linework.functions.fields import int_field, split_fields, split_pair
 from linework.functions.placement import masked_hash_part, times127_part
@@ -108,3 +109,19 @@ def test_times127_fails_on_min_int(spark):
     df = spark.createDataFrame([(-2147483648,)], "k int")
     with pytest.raises(Exception, match="no partition for key"):
         df.select(times127_part("k", 4)).collect()
+
+
+# Random text over the five delimiters, look-alike spaces that are token
+# characters, combining marks and surrogate-pair emoji.
+TEXT_CHARS = list(" \t\n\r\f\x0b\xa0　aZ.,é\U0001F642")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TEXT_CHARS), max_size=20).map("".join),
+                min_size=1, max_size=30))
+def test_tokens_match_plain_python_split(spark, texts):
+    import re
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, line string")
+    got = {r["id"]: r["t"] for r in df.select("id", tokens("line").alias("t")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == [t for t in re.split(r"[ \t\n\r\f]+", text) if t], repr(text)
