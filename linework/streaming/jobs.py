@@ -125,7 +125,9 @@ def start_daily_word_counts(lines: DataFrame, path: str, checkpoint: str,
 
     A line counts for its day only if it lands at most two days after the
     day ends; later lines are dropped by that rule, whatever the batch.  The
-    watermark on ``file_time`` then closes days and bounds the state.
+    watermark on ``file_time`` then closes days and bounds the state.  When
+    files arrive in landing order and each file's data time precedes its
+    landing, the 73-hour watermark never drops a line the rule admits.
     """
     timed = lines.select("source_file", "byte_offset", "line", "file_time", "landed_at",
                          ntz_to_instant("file_time").alias("_event"))
