@@ -131,3 +131,27 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_bucket_files_are_sorted_by_department(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+    from conftest import fresh_dir
+    folder = fresh_dir(scratch, "buckets")
+    joins.write_bucketed_by_department(spark, str(DATA_ROOT / "sf0.001"), n=3,
+                                       folder=folder).count()
+    for table in ("staff", "departments"):
+        files = glob.glob(f"{folder}/{table}/*.parquet")
+        assert files
+        homes = {}
+        for path in files:
+            ids = pq.read_table(path, columns=["department_id"])["department_id"].to_pylist()
+            assert ids == sorted(ids)
+            bucket = path.rsplit("_", 1)[1].split(".")[0]
+            for value in set(ids):
+                assert homes.setdefault((table, value), bucket) == bucket
+        staff_ids = {v for (t, v) in homes if t == "staff"}
+        for (t, v), b in homes.items():
+            if t == "departments" and v in staff_ids:
+                assert homes[("staff", v)] == b
