@@ -49,12 +49,16 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vocabulary size, token occurrences and distinct lines, as one row."""
+    """Vocabulary size, token occurrences and distinct lines, as one row.
+
+    Both branches start from the same deduplicated lines, so Spark runs that
+    shuffle once and reuses it: one branch counts lines and tokens per line,
+    the other counts distinct words.
+    """
     text = _text(spark, data_dir)
-    per_word = count_words(text)
-    vocabulary = per_word.agg(F.count(F.lit(1)).alias("distinct_words"),
-                              F.sum("word_count").alias("total_tokens"))
-    line_total = text.agg(F.count(F.lit(1)).alias("lines"))
+    vocabulary = count_words(text).agg(F.count(F.lit(1)).alias("distinct_words"))
+    line_total = text.agg(F.count(F.lit(1)).alias("lines"),
+                          F.sum(F.size(tokens("line")).cast("long")).alias("total_tokens"))
     both = vocabulary.unionByName(line_total, allowMissingColumns=True)
     return both.agg(F.coalesce(F.max("distinct_words"), F.lit(0)).cast("long")
                     .alias("distinct_words"),
