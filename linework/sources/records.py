@@ -166,7 +166,8 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, sep: str
     """Read a folder of delimited text files with a declared positional schema.
 
     Returns ``source_file`` (full path), ``line``, the schema's fields and
-    ``is_valid``.
+    ``is_valid``.  The line reader drops a byte-order mark at the start of a
+    file, so such a first line parses as if the mark were absent.
     """
     lines = (spark.read.text(path)
              .select(F.col("_metadata.file_path").alias("source_file"),

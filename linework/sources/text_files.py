@@ -12,7 +12,8 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     LF, CR and CRLF all end a line and a missing final line end is fine.
     Files whose names start with ``_`` or ``.`` are skipped, as Hadoop-style
-    readers do.
+    readers do, and a UTF-8 byte-order mark at the start of a file is dropped
+    by the line reader (landed tables keep it as part of the line).
     """
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))

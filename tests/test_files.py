@@ -125,3 +125,29 @@ def test_employee_tables_and_quarantine(spark, scratch):
         spark, data).count()
     with pytest.raises(Exception):
         staff.write_deduplicated(spark, data, f"{out}/lines")
+
+
+def test_read_records_from_a_raw_folder(spark, scratch):
+    from linework.sources.records import DEPARTMENT_SCHEMA, EMPLOYEE_SCHEMA, read_records
+    folder = fresh_dir(scratch, "raw_records")
+    os.makedirs(folder)
+    # Made-up employee file with CRLF line ends, a byte-order mark on the first
+    # line and one malformed line; the hidden file must be skipped.
+    with open(f"{folder}/emp.csv", "wb") as handle:
+        handle.write("﻿1,a,30,100,1\r\n2,b,31,200,2\r\n3,c,x,1,1\r\n4,d,33,400,1".encode())
+    with open(f"{folder}/.hidden.csv", "wb") as handle:
+        handle.write(b"9,z,99,9,9\n")
+    rows = read_records(spark, folder, EMPLOYEE_SCHEMA).collect()
+    got = sorted((r["employee_id"], r["age"], r["is_valid"]) for r in rows)
+    # The line reader drops the byte-order mark at the start of a file.
+    assert got == [(1, 30, True), (2, 31, True), (3, 0, False), (4, 33, True)]
+    assert all(r["source_file"].endswith("/emp.csv") for r in rows)
+    valid = read_records(spark, folder, EMPLOYEE_SCHEMA, on_error="drop")
+    assert valid.count() == 3
+    depts = fresh_dir(scratch, "raw_depts")
+    os.makedirs(depts)
+    with open(f"{depts}/d.csv", "w", encoding="utf-8") as handle:
+        handle.write("1,Sales\n2,Dev\n3,\n")
+    parsed = read_records(spark, depts, DEPARTMENT_SCHEMA).collect()
+    assert sorted((r["department_id"], r["department_name"]) for r in parsed) == [
+        (0, None), (1, "Sales"), (2, "Dev")]
