@@ -155,3 +155,22 @@ def test_bucket_files_are_sorted_by_department(spark, scratch):
         for (t, v), b in homes.items():
             if t == "departments" and v in staff_ids:
                 assert homes[("staff", v)] == b
+
+
+def test_hash_join_falls_back_without_sorting(spark):
+    from linework.operators.combine import hash_join
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(100).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(hash_join(fact, dim, "k"))
+    fallback = hash_join(fact, dim, "k", max_rows=10)
+    plan = _plan(fallback)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert fallback.count() == 100
+
+
+def test_scratch_paths_are_fresh_and_shared(spark):
+    from linework.session import scratch_path, shared_dir
+    base = shared_dir(spark)
+    first, second = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert first != second
+    assert first.startswith(base) and second.startswith(base)
