@@ -152,3 +152,20 @@ def test_partial_sort_rejects_bad_n(spark):
         partial_sort(df, ["id"], 0)
     with pytest.raises(ValueError):
         total_sort(df, ["id"], 0)
+
+
+def test_written_word_parts_read_in_global_order(spark, scratch):
+    folder = fresh_dir(scratch, "words_by_count")
+    words.write_words_by_count(spark, SF, folder, n=3)
+    files = sorted(glob.glob(f"{folder}/part-*"),
+                   key=lambda p: int(os.path.basename(p).split("-")[1]))
+    read = []
+    for path in files:
+        with open(path, encoding="utf-8") as handle:
+            for line in handle.read().split("\n"):
+                if line:
+                    count, word = line.split("\t", 1)
+                    read.append((int(count), word))
+    expected = sorted(((r["word_count"], r["word"]) for r in words.word_count(spark, SF).collect()),
+                      key=lambda cw: (-cw[0], cw[1].encode("utf-8")))
+    assert read == expected
