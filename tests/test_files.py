@@ -151,3 +151,25 @@ def test_read_records_from_a_raw_folder(spark, scratch):
     parsed = read_records(spark, depts, DEPARTMENT_SCHEMA).collect()
     assert sorted((r["department_id"], r["department_name"]) for r in parsed) == [
         (0, None), (1, "Sales"), (2, "Dev")]
+
+
+def test_late_files_limit_and_rounding(spark, make_data):
+    import datetime as dt
+
+    from linework.plans import staff
+    from conftest import landed_rows
+    start = dt.datetime(2026, 5, 1, 12, 0)
+    two_days = dt.timedelta(days=2)
+    # Made-up files landing exactly at, just over and well over the limit.
+    data = make_data(
+        staff_lines=landed_rows("staff/on_time.csv", ["1,a,30,1,1"], start, start + two_days)
+        + landed_rows("staff/just_late.csv", ["2,b,30,1,1", "3,c,30,1,1"], start,
+                      start + two_days + dt.timedelta(microseconds=1)),
+        text_lines=landed_rows("corpus/late.txt", ["x", "y", "x"], start,
+                               start + two_days + dt.timedelta(seconds=5.9)))
+    rows = {r["source_file"]: r for r in staff.late_files(spark, data).collect()}
+    assert set(rows) == {"staff/just_late.csv", "corpus/late.txt"}
+    assert rows["staff/just_late.csv"]["delay_seconds"] == 172800
+    assert rows["staff/just_late.csv"]["lines"] == 2
+    assert rows["corpus/late.txt"]["delay_seconds"] == 172805
+    assert rows["corpus/late.txt"]["origin"] == "text"
