@@ -200,3 +200,26 @@ def test_program_outputs(spark, sample, scratch):
     assert sorted(flat["join_lookup"]) == joined
     assert sorted(flat["join_bucketed"]) == sorted(
         row.replace("\t", "\t[", 1) + "]" for row in joined)
+
+
+def test_late_restatement_does_not_override_newer_line(spark, make_data):
+    from linework.plans import staff
+    early, later = dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1)
+    # Made-up files: a March statement, then a fix that lands last but is
+    # dated February, and a fix dated April that wins.
+    data = make_data(staff_lines=(
+        landed_rows("staff/march.csv", ["1,a,30,100,1", "2,b,40,100,1"], later)
+        + landed_rows("staff/emp-fix-old.csv", ["1,a,31,100,1"], early,
+                      later + dt.timedelta(days=20))
+        + landed_rows("staff/emp-fix-new.csv", ["2,b,41,100,2"],
+                      later + dt.timedelta(days=30))))
+    current = {r["employee_id"]: (r["age"], r["department_id"], r["source_file"])
+               for r in staff.staff_current_upsert(spark, data).collect()}
+    assert current == {1: (30, 1, "staff/march.csv"), 2: (41, 2, "staff/emp-fix-new.csv")}
+    everything = staff.staff_as_of(spark, data, as_of="2027-01-01 00:00:00").collect()
+    assert {r["employee_id"]: r["age"] for r in everything} == {1: 30, 2: 41}
+    february = staff.staff_as_of(spark, data, as_of="2026-02-15 00:00:00").collect()
+    assert {r["employee_id"]: r["age"] for r in february} == {1: 31}
+    restated = {r["employee_id"]: r["versions"]
+                for r in staff.staff_restatements(spark, data).collect()}
+    assert restated == {1: 2, 2: 2}
