@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linework.llm import ans
 from linework.llm.bytetext import Texts, slices
-from linework.llm.wordcoder import WordCoder, read_tokenizer
+from linework.llm.wordcoder import read_tokenizer, word_coder
 from linework.session import scratch_path
 
 BLOCK_TOKENS = 1 << 20
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     coder_json = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(coder_json.value)
+        coder = word_coder(coder_json.value)
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         names: list = []
         sizes: list[np.ndarray] = []

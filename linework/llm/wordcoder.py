@@ -9,6 +9,7 @@ import numpy as np
 from linework.llm.bytetext import Texts, span_hashes
 
 KNOWN_WORDS = 1_500_000
+_coders: dict[int, WordCoder] = {}
 
 
 def default_tokenizer() -> str:
@@ -21,6 +22,15 @@ def read_tokenizer(path: str | None) -> str:
         return file.read()
 
 
+def word_coder(tokenizer_json: str) -> WordCoder:
+    """This process's coder, so that tasks run one after another share its words."""
+    key = hash(tokenizer_json)
+    if key not in _coders:
+        _coders.clear()
+        _coders[key] = WordCoder(tokenizer_json)
+    return _coders[key]
+
+
 class WordCoder:
     """Token ids of texts for tokenizers that never join text across white space.
 
@@ -43,7 +53,7 @@ class WordCoder:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        coded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         size = np.fromiter(map(len, coded), np.int64, len(coded))
         first = len(self.flat) + np.cumsum(size) - size
         flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(size.sum()))
