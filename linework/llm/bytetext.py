@@ -67,7 +67,16 @@ class Texts:
     """The texts of one column as bytes; nulls count as empty texts."""
 
     def __init__(self, column: pa.Array):
-        column = pc.fill_null(column.cast(pa.large_string()), "")
+        self._read(pc.fill_null(column.cast(pa.large_string()), ""))
+
+    @classmethod
+    def of_bytes(cls, column: pa.Array) -> Texts:
+        """The same view of a binary column."""
+        texts = cls.__new__(cls)
+        texts._read(pc.fill_null(column.cast(pa.large_binary()), b""))
+        return texts
+
+    def _read(self, column: pa.Array) -> None:
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         _, offsets, data = column.buffers()
