@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES, SLICE_ROWS = 4 << 20, 2048
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -49,7 +49,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` text bytes, or one row."""
+    """Cut batches so that each holds at most ``SLICE_ROWS`` rows and ``limit``
+    text bytes, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -59,6 +60,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         while start < batch.num_rows:
             done = total[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
+            stop = min(stop, start + SLICE_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 
