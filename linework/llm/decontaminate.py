@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.bytetext import IS_SPACE, Texts, slices, window_hashes
+from linework.llm.lineage import without_ids
 
 #: Bytes of a piece.  An item of n bytes has n // PIECE pieces and one edit
 #: less in its budget: about 8 edits in 100 bytes.
@@ -176,8 +177,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item; rows with a null id stay."""
-    leaks = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, benchmark_matches(docs, benchmark))
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

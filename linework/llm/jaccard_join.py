@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.bytetext import Texts, mix, shingle_hashes, slices, span_hashes
 from linework.llm.components import connected_components
-from linework.llm.lineage import saved
+from linework.llm.lineage import saved, without_ids
 from linework.operators.combine import fits_broadcast
 
 #: Sizes in one class scheme differ by this factor at most.
@@ -286,6 +286,15 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
+    """The documents with the least id of their group, and all that link with none.
+
+    Rows that share an id are one document: they stay or go together.
+    """
+    groups = similar_documents(docs, width, percent)
+    return without_ids(docs, groups.where("doc_id != component_id"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents in the whole ``documents`` table."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -185,9 +185,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 
     The score is the mean probability of the language over the text's windows.
     A text that is null or has no letter, and every text when there is no
-    network, gets ``und`` with score 0.  Only the text is read.
+    network, gets ``und`` with score 0.  Only the text is read.  Columns of
+    these two names are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(network)
+    docs = docs.drop("lang_pred", "lang_score")
     names = docs.columns
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +219,12 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     return docs.mapInArrow(predict, f"{schema}, lang_pred string, lang_score double")
 
 
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose text is in a language that ``docs`` has labels for."""
+    found = identify_languages(docs, train_language_network(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+
+
 def held_out(folds: int, fold: int = 0) -> Column:
     """Rows whose checksum of the id falls in ``fold``; never trained on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

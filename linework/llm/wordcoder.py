@@ -65,9 +65,16 @@ class WordCoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text."""
+        ids, size, counts = self.encode_words(texts)
+        ends = np.cumsum(counts)
+        total = np.concatenate([[0], np.cumsum(size)])
+        return ids, total[ends] - total[ends - counts]
+
+    def encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids in order, the ids of each word and the words of each text."""
         starts, ends, counts = texts.words()
         if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(texts.n, np.int64)
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64), counts
         distinct, example, which = np.unique(
             span_hashes(texts.running_hash(), starts, ends), return_index=True, return_inverse=True)
 
@@ -84,6 +91,4 @@ class WordCoder:
         size, first = self.size[at], self.first[at]
         before = np.cumsum(size) - size
         ids = self.flat[np.repeat(first - before, size) + np.arange(int(size.sum()))]
-        ends_of_texts = np.cumsum(counts)
-        total = np.concatenate([[0], np.cumsum(size)])
-        return ids, total[ends_of_texts] - total[ends_of_texts - counts]
+        return ids, size, counts
