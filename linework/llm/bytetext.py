@@ -48,9 +48,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``SLICE_ROWS`` rows and ``limit``
-    text bytes, or one row."""
+           limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``rows`` rows and ``limit`` text
+    bytes, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -60,7 +60,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         while start < batch.num_rows:
             done = total[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
-            stop = min(stop, start + SLICE_ROWS)
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.bytetext import Texts, slices, window_hashes
+from linework.llm.bytetext import Texts, mix, slices, span_hashes, window_hashes
+from linework.llm.lineage import saved
 
 LENGTH = 100
 HEAD = 24
@@ -30,6 +31,9 @@ BATCHES = 4
 #: A fuller filter lets more suffixes through to the comparison, never fewer.
 FILTER_BITS = 28
 _SEGMENT_BITS = 19
+_NO_ID = -(1 << 63)  # sorts first, as null does
+#: Ranges that are sent to every task at most; more are joined by a shuffle.
+SENT_RANGES = 4_000_000
 
 
 def suffix_places(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,15 +148,25 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
             keep = (flags[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1 == 1
             heads, first, last = heads[keep], first[keep], last[keep]
             owner = np.searchsorted(texts.bounds, first, "right") - 1
+            # Equal surroundings in one batch: all but the first are later copies.
+            whole = span_hashes(texts.running_hash(), first, last + LENGTH)
+            names = batch.column("doc_id").fill_null(_NO_ID).to_numpy()[owner]
+            order = np.lexsort((first, names, whole))
+            copy = np.zeros(len(first), bool)
+            copy[order[1:]] = whole[order[1:]] == whole[order[:-1]]
+            heads = np.where(copy, mix(names.view(np.uint64) + first.view(np.uint64)), heads)
             data = texts.data.tobytes()
             yield pa.RecordBatch.from_arrays([
                 pa.array(heads.view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
                 pa.array(first - texts.bounds[owner]),
-                pa.array([data[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())],
-                         pa.binary())], names=["head", "doc_id", "start", "bytes"])
+                pa.array(last + LENGTH - texts.bounds[owner]),
+                pa.array([None if c else data[a:b] for a, b, c in zip(
+                    first.tolist(), (last + LENGTH).tolist(), copy.tolist())], pa.binary())],
+                names=["head", "doc_id", "start", "stop", "bytes"])
 
     rows = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(surroundings, "head bigint, doc_id bigint, start bigint, bytes binary")
+            .mapInArrow(surroundings, "head bigint, doc_id bigint, start bigint, stop bigint, "
+                                      "bytes binary")
             .repartition("head").sortWithinPartitions("head", "doc_id", "start"))
     return (rows.mapInArrow(_later_copies, "doc_id bigint, start bigint, stop bigint")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
@@ -160,9 +174,16 @@ def repeated_spans(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
 
 def _later_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of the strings already seen, from surroundings in order of head,
-    document and start.  Equal strings have equal heads."""
+    document and start.  Equal strings have equal heads.  Rows without bytes are
+    known copies."""
     open_head, seen = None, np.zeros(0, np.uint64)
-    for batch in slices(batches, column="bytes"):
+    for batch in slices(batches, column="bytes", rows=1 << 16):
+        copies = batch.filter(batch.column("bytes").is_null())
+        if copies.num_rows:
+            yield copies.select(["doc_id", "start", "stop"])
+            batch = batch.filter(batch.column("bytes").is_valid())
+        if not batch.num_rows:
+            continue
         texts = Texts.of_bytes(batch.column("bytes"))
         heads = batch.column("head").to_numpy()
         counts = np.diff(texts.bounds) - LENGTH + 1
@@ -197,7 +218,9 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     count as empty.  Rows that share an id are one document in two parts: what
     is found in either is removed from both at the same place.
     """
-    spans = repeated_spans(docs, batches).withColumnRenamed("doc_id", "of")
+    spans = saved(repeated_spans(docs, batches).withColumnRenamed("doc_id", "of"))
+    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= SENT_RANGES:
+        spans = F.broadcast(spans)
 
     def cut(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(parts):
