@@ -32,7 +32,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(1 << max(n, 1 << 20).bit_length(), base, np.uint64)
         steps[0] = 1
         table = _powers[base] = np.multiply.accumulate(steps)
     return table

@@ -8,7 +8,7 @@ import numpy as np
 
 from linework.llm.bytetext import Texts, span_hashes
 
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 _coders: dict[int, WordCoder] = {}
 
 
