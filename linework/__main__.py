@@ -25,7 +25,7 @@ def jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and not name.startswith("write"):
+            if params[:2] == ["spark", "data_dir"] and not name.startswith(("write", "store")):
                 found[name] = fn
     return found
 

@@ -9,7 +9,7 @@ from linework.operators.combine import (bucket_of_file, bucketed_join, fits_broa
                                         write_bucketed)
 from linework.operators.latest import latest_by
 from linework.operators.project import extract_field, key_by
-from linework.operators.sort import (partial_sort, rank_runs, secondary_sort,
+from linework.operators.sort import (partial_sort, secondary_sort,
                                      sorted_groups, total_sort, with_layout)
 from linework.operators.text import tokenize, word_count
 from linework.operators.topk import top_k, top_k_per_group
@@ -18,7 +18,7 @@ __all__ = [
     "approx_distinct", "approx_quantile", "average", "average_by", "bucket_of_file",
     "bucketed_join", "extract_field", "fits_broadcast", "frequent_items", "hash_join",
     "key_by", "latest_by", "lookup_join", "measured_size", "merge_by_key", "misra_gries", "partial_sort",
-    "rank_runs", "salted_join", "secondary_sort", "shuffle_join", "sorted_groups", "sum_by",
+    "salted_join", "secondary_sort", "shuffle_join", "sorted_groups", "sum_by",
     "tokenize", "top_k", "top_k_per_group", "total_sort", "with_layout",
     "word_count", "write_bucketed",
 ]

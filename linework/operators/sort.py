@@ -9,10 +9,8 @@ so that repeated runs lay rows out identically.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # monotonically_increasing_id keeps the record number in its low 33 bits.
 _RECORD_MASK = (1 << 33) - 1
@@ -88,11 +86,25 @@ def sorted_groups(df: DataFrame, keys: list[str], order_by: list, rank_col: str
                   ) -> DataFrame:
     """Rank rows inside each key group by ``order_by`` (1-based).
 
-    The window operator holds one group at a time and spills it to disk
-    when it outgrows memory, so large groups are safe.
+    Rows are range-partitioned on keys and order, so a large group spans
+    several tasks.  A row's rank is its place in its part, less where its group
+    begins there, plus the group's rows in earlier parts.  The laid-out rows
+    are checkpointed to the shared folder, so both readings see the same ranges.
     """
-    window = Window.partitionBy(*keys).orderBy(*_order(order_by))
-    return df.withColumn(rank_col, F.row_number().over(window).cast("long"))
+    orders = [*_order(keys), *_order(order_by)]
+    laid = with_layout(df.repartitionByRange(*orders).sortWithinPartitions(*orders),
+                       "_part", "_pos").checkpoint()
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (laid.groupBy("_part", *keys)
+              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .select(F.col("_part").alias("_in"), *[F.col(k).alias(f"_of_{k}") for k in keys],
+                      (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1)
+                      .alias("_shift")))
+    same = F.col("_part") == F.col("_in")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_of_{key}"))
+    return laid.join(starts, same).select(
+        *df.columns, (F.col("_pos") + F.col("_shift")).cast("long").alias(rank_col))
 
 
 def secondary_sort(df: DataFrame, keys: list[str], order_by: list[str], n: int,
@@ -103,8 +115,7 @@ def secondary_sort(df: DataFrame, keys: list[str], order_by: list[str], n: int,
     Every group is one contiguous run of one part; ``rank`` numbers the rows
     along the run.  Nothing needs a group to fit in memory: the sort spills.
     With hash placement the ranking reuses the sort (no extra exchange or
-    sort); with a given ``partition_id`` ranks are counted along each
-    partition in a single ordered pass.
+    sort), and so it does with a given ``partition_id``, kept as a column.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -115,31 +126,10 @@ def secondary_sort(df: DataFrame, keys: list[str], order_by: list[str], n: int,
             rank_col, F.row_number().over(
                 Window.partitionBy(*keys).orderBy(*_order(order_by))).cast("long"))
         return with_layout(ranked, part_col, pos_col)
-    ordered = df.repartitionById(n, partition_id).sortWithinPartitions(*_order(full_order))
-    return with_layout(rank_runs(ordered, keys, rank_col), part_col, pos_col)
-
-
-def rank_runs(df: DataFrame, keys: list[str], rank_col: str = "rank") -> DataFrame:
-    """Number the rows of each run of equal ``keys`` along every partition.
-
-    The partition must already hold each key's rows together; the count
-    carries over from one Arrow batch to the next.
-    """
-    schema = T.StructType([*df.schema.fields, T.StructField(rank_col, T.LongType())])
-
-    def number(batches):
-        last_key, last_rank = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys]
-            changed = key_frame.ne(key_frame.shift()).any(axis=1)
-            run_id = changed.cumsum()
-            ranks = pdf.groupby(run_id).cumcount().astype("int64") + 1
-            first_key = tuple(key_frame.iloc[0])
-            if last_key is not None and first_key == last_key:
-                ranks[run_id == run_id.iloc[0]] += last_rank
-            last_key, last_rank = tuple(key_frame.iloc[-1]), int(ranks.iloc[-1])
-            yield pd.concat([pdf, ranks.rename(rank_col)], axis=1)
-
-    return df.mapInPandas(number, schema)
+    placed = df.withColumn("_part", partition_id)
+    ranked = (placed.repartitionById(n, F.col("_part"))
+              .sortWithinPartitions("_part", *_order(full_order))
+              .withColumn(rank_col, F.row_number().over(
+                  Window.partitionBy("_part", *keys).orderBy(*_order(order_by))).cast("long"))
+              .drop("_part"))
+    return with_layout(ranked, part_col, pos_col)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from linework.plans.inputs import (AGE_FIELD_SQL, EMPLOYEE_RECORDS_SQL, PAIRS, TEXT,
                                    employees, lines)
 from linework.plans.staff import ages
-from linework.session import scratch_path
+from linework.session import default_parts, scratch_path
 from linework.sources.kv_text import split_kv, write_kv_text
 from linework.sources.landed import file_name, read_landed
 from linework.sources.sequence_file import read_sequence_file, write_sequence_file
@@ -67,16 +67,15 @@ def write_staff_by_department(spark: SparkSession, data_dir: str, parts: int | N
 
     Rows are range-partitioned on (department_id, source_file, byte_offset),
     so a large department is spread over several tasks and files while small
-    ones share a task.  Without ``parts`` adaptive execution merges small
-    ranges to the advisory partition size.
+    ones share a task.  ``parts`` defaults to the session's shuffle partitions,
+    32 at least; a given number keeps adaptive execution from merging ranges.
     """
+    parts = parts or max(32, default_parts(spark))
     target = folder or scratch_path(spark, "staff_by_department")
     valid = employees(spark, data_dir, "drop",
                       ("department_id", "source_file", "byte_offset", "line"))
     order = ("department_id", "source_file", "byte_offset")
-    placed = (valid.repartitionByRange(parts, *order) if parts
-              else valid.repartitionByRange(*order))
-    (placed.select("department_id", "line")
+    (valid.repartitionByRange(parts, *order).select("department_id", "line")
           .write.mode("errorifexists").partitionBy("department_id").text(target))
     back = read_files_by_key(spark, target, "department_id", key_type=T.IntegerType())
     return count_lines(back, ["department_id"])

@@ -26,7 +26,7 @@ from linework.operators.combine import (bucket_of_file, bucketed_join, hash_join
 from linework.plans.departments import current_departments
 from linework.plans.inputs import (DEPARTMENT_RECORDS_SQL, EMPLOYEE_RECORDS_SQL,
                                    PAIRS, departments, employees)
-from linework.session import scratch_path
+from linework.session import default_parts, scratch_path
 from linework.sources.kv_text import split_kv
 from linework.sources.landed import read_landed
 
@@ -71,15 +71,17 @@ def join_dept_name_shuffle(spark: SparkSession, data_dir: str,
                          .alias("text"))
 
 
-def store_bucketed(spark: SparkSession, data_dir: str, n: int = 4,
-                   folder: str | None = None, on_bad_department: str = "drop"
-                   ) -> tuple[str, str]:
+def store_bucketed(spark: SparkSession, data_dir: str, n: int | None = None,
+                   folder: str | None = None, on_bad_department: str = "drop",
+                   names: tuple[str, str] | None = None) -> tuple[str, str]:
     """Store employee lines and valid department lines as two tables with
     ``n`` buckets on department_id, each bucket sorted by it, and register
-    them.  Returns the two table names."""
+    them as ``names``, or under fresh names.  Returns the two table names, for
+    :func:`join_stored`.  ``n`` defaults to the session's shuffle partitions."""
+    n = n or default_parts(spark)
     folder = folder or scratch_path(spark, "bucketed")
     suffix = uuid.uuid4().hex[:12]
-    staff_table, dept_table = f"staff_by_department_{suffix}", f"dept_by_id_{suffix}"
+    staff_table, dept_table = names or (f"staff_by_department_{suffix}", f"dept_by_id_{suffix}")
     write_bucketed(_employee_lines(spark, data_dir), staff_table, "department_id", n,
                    f"{folder}/staff")
     write_bucketed(_valid_departments(spark, data_dir, on_bad_department), dept_table,
@@ -87,7 +89,7 @@ def store_bucketed(spark: SparkSession, data_dir: str, n: int = 4,
     return staff_table, dept_table
 
 
-def write_bucketed_by_department(spark: SparkSession, data_dir: str, n: int = 4,
+def write_bucketed_by_department(spark: SparkSession, data_dir: str, n: int | None = None,
                                  folder: str | None = None) -> DataFrame:
     """Store both tables bucketed by department id; return the stored employee
     table with the bucket each row was written to."""
@@ -97,16 +99,20 @@ def write_bucketed_by_department(spark: SparkSession, data_dir: str, n: int = 4,
         bucket_of_file().alias("bucket"))
 
 
-def join_dept_name_bucketed(spark: SparkSession, data_dir: str, n: int = 4,
-                            on_bad_department: str = "drop",
-                            folder: str | None = None) -> DataFrame:
-    """The inner join run over bucketed tables; text is ``[name,line]``."""
-    staff_table, dept_table = store_bucketed(spark, data_dir, n, folder, on_bad_department)
+def join_stored(spark: SparkSession, staff_table: str, dept_table: str) -> DataFrame:
+    """The inner join of two tables stored by :func:`store_bucketed`; moves no rows."""
     joined = bucketed_join(spark, staff_table, dept_table, "department_id")
     return joined.select(*JOIN_COLUMNS, F.format_string("[%s,%s]", "department_name", "line")
                          .alias("text"))
 
 
+def join_dept_name_bucketed(spark: SparkSession, data_dir: str, n: int | None = None,
+                            on_bad_department: str = "drop",
+                            folder: str | None = None) -> DataFrame:
+    """The inner join run over bucketed tables; text is ``[name,line]``."""
+    return join_stored(spark, *store_bucketed(spark, data_dir, n, folder, on_bad_department))
+
+
 def department_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup list: per id, the name of its last valid line."""
     valid = departments(spark, data_dir, "drop", (

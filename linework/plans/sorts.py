@@ -9,6 +9,8 @@
 
 Every result carries where each row is written (``part``, ``pos``), and ties
 are broken by (source_file, byte_offset) so reruns lay rows out the same.
+``n`` defaults to the session's shuffle partitions, but to 4 in the classic
+layouts, whose readers expect a fixed number of files.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from linework.functions.placement import masked_hash_part, times127_part
 from linework.operators.sort import partial_sort, secondary_sort, sorted_groups, total_sort
 from linework.plans.inputs import AGE_FIELD_SQL, EMPLOYEE_RECORDS_SQL, employees
 from linework.plans.staff import ages
-from linework.session import shared_dir
+from linework.session import default_parts, shared_dir
 from linework.sources.kv_text import write_kv_text
 
 TIEBREAK = ("source_file", "byte_offset")
@@ -31,16 +33,18 @@ def _aged(spark: SparkSession, data_dir: str, on_error: str) -> DataFrame:
     return ages(spark, data_dir, on_error, AGE_COLUMNS)
 
 
-def sort_by_age_hash(spark: SparkSession, data_dir: str, n: int = 4,
+def sort_by_age_hash(spark: SparkSession, data_dir: str, n: int | None = None,
                      on_error: str = "drop") -> DataFrame:
     """Partial sort by ascending age over ``n`` hash-placed parts."""
+    n = n or default_parts(spark)
     laid = partial_sort(_aged(spark, data_dir, on_error), ["age"], n, tiebreak=TIEBREAK)
     return laid.select(*AGE_COLUMNS, "part", "pos")
 
 
-def sort_by_age_desc(spark: SparkSession, data_dir: str, n: int = 4,
+def sort_by_age_desc(spark: SparkSession, data_dir: str, n: int | None = None,
                      on_error: str = "drop") -> DataFrame:
     """Partial sort by descending age over ``n`` hash-placed parts."""
+    n = n or default_parts(spark)
     laid = partial_sort(_aged(spark, data_dir, on_error), ["age"], n, ascending=False,
                         tiebreak=TIEBREAK)
     return laid.select(*AGE_COLUMNS, "part", "pos")
@@ -54,9 +58,10 @@ def sort_by_age_classic_layout(spark: SparkSession, data_dir: str, n: int = 4,
     return laid.select(*AGE_COLUMNS, "part", "pos")
 
 
-def sort_by_age_total(spark: SparkSession, data_dir: str, n: int = 4,
+def sort_by_age_total(spark: SparkSession, data_dir: str, n: int | None = None,
                       on_error: str = "drop") -> DataFrame:
     """Total sort by age over ``n`` ordered parts, with the global position."""
+    n = n or default_parts(spark)
     shared_dir(spark)
     laid = total_sort(_aged(spark, data_dir, on_error), ["age"], n, tiebreak=TIEBREAK)
     return laid.select(*AGE_COLUMNS, "part", "pos", "global_pos")
@@ -65,12 +70,14 @@ def sort_by_age_total(spark: SparkSession, data_dir: str, n: int = 4,
 def sort_by_dept_age_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee lines ranked by age inside each department."""
     parsed = employees(spark, data_dir, "keep", DEPT_COLUMNS)
+    shared_dir(spark)
     return sorted_groups(parsed, ["department_id"], ["age", *TIEBREAK]).select(
         *DEPT_COLUMNS, "rank")
 
 
-def sort_by_dept_age_secondary(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+def sort_by_dept_age_secondary(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Secondary sort: hash-placed on department, sorted on department and age."""
+    n = n or default_parts(spark)
     parsed = employees(spark, data_dir, "keep", DEPT_COLUMNS)
     laid = secondary_sort(parsed, ["department_id"], ["age", *TIEBREAK], n)
     return laid.select(*DEPT_COLUMNS, "part", "pos", "rank")

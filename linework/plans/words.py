@@ -16,7 +16,7 @@ from linework.operators.sort import total_sort
 from linework.operators.text import tokenize, word_count as count_words
 from linework.operators.topk import top_k
 from linework.plans.inputs import DISTINCT_TEXT_LINES_SQL, TEXT, lines
-from linework.session import shared_dir
+from linework.session import default_parts, shared_dir
 from linework.sources.kv_text import write_kv_text
 from linework.sources.text_files import read_lines
 
@@ -79,19 +79,20 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "word", "word_count")
 
 
-def words_sorted_by_count(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+def words_sorted_by_count(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """All words globally sorted by count (descending), then word, in ``n``
     ordered parts, with their global 1-based position."""
     shared_dir(spark)
-    laid = total_sort(word_count(spark, data_dir), [F.desc("word_count"), F.asc("word")], n)
+    laid = total_sort(word_count(spark, data_dir), [F.desc("word_count"), F.asc("word")],
+                      n or default_parts(spark))
     return laid.select("word", "word_count", F.col("part").cast("int"), "global_pos")
 
 
 def write_words_by_count(spark: SparkSession, data_dir: str, output_path: str,
-                         n: int = 4, mode: str = "error") -> str:
+                         n: int | None = None, mode: str = "error") -> str:
     """Write ``count<TAB>word`` part files whose concatenation is sorted."""
     laid = total_sort(word_count(spark, data_dir), [F.desc("word_count"), F.asc("word")],
-                      n, global_col=None)
+                      n or default_parts(spark), global_col=None)
     return write_kv_text(laid, output_path, "word_count", "word", mode=mode)
 
 

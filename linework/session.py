@@ -70,6 +70,11 @@ def build_session(master: str | None = None, app_name: str = "linework",
     return builder.getOrCreate()
 
 
+def default_parts(spark: SparkSession) -> int:
+    """Number of output parts where the caller leaves it open."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

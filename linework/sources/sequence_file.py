@@ -28,4 +28,4 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key",
     schema = T.StructType([T.StructField(key, T.IntegerType()),
                            T.StructField(value, T.StringType())])
     pairs = spark.sparkContext.sequenceFile(path, INT_WRITABLE, TEXT)
-    return spark.createDataFrame(pairs, schema)
+    return spark.createDataFrame(pairs, schema, verifySchema=False)

@@ -164,14 +164,23 @@ def new_lines(spark: SparkSession, lines: DataFrame, state_dir: str, runs: list[
               until=None) -> DataFrame:
     """Lines of files not processed by a committed run (landed by ``until``).
 
-    The processed-file list is one row per file; it is replicated to the
-    tasks when its measured size allows.
+    New files are found from their names and landing times alone.  All lines of
+    a file share one landing time, so the earliest of these bounds the scan of
+    the lines: older row groups aren't read.  The processed-file list is one row
+    per file; it is replicated to the tasks when its measured size allows.
     """
-    fresh = lines if until is None else lines.where(F.col("landed_at") <= F.lit(until))
+    fresh = lines if until is None else lines.where(
+        F.col("landed_at") <= F.lit(until.isoformat(" ")).cast("timestamp_ntz"))
     done = processed_files(spark, state_dir, runs)
     if done is None:
         return fresh
-    return lookup_join(fresh, done, "source_file", "left_anti")
+    files = lookup_join(fresh.select("source_file", "landed_at"), done, "source_file",
+                        "left_anti")
+    since = files.agg(F.min("landed_at")).first()[0]
+    if since is None:
+        return fresh.where(F.lit(False))
+    since = F.lit(since.isoformat(" ")).cast("timestamp_ntz")
+    return lookup_join(fresh.where(F.col("landed_at") >= since), done, "source_file", "left_anti")
 
 
 def _record_files(fresh: DataFrame, run_dir: str) -> None:

@@ -8,8 +8,8 @@ query; the ``*_table`` readers return the current result.
 * word totals and department age sums are stateful aggregations; their
   changed rows go to a changelog table after every batch;
 * staff enrichment is a stream-static join appended to a Parquet table;
-* daily word counts close a day once no admissible line can reach it and
-  append each closed day once.
+* daily word counts go to a changelog table, too; a day is shown once the
+  newest landing time rules out that admissible lines are yet to land.
 """
 
 from __future__ import annotations
@@ -17,17 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.tokens import tokens
 from linework.operators.combine import fits_broadcast
 from linework.operators.text import tokenize
 from linework.streaming.landing import (changelog_writer, day_end, distinct_stream_lines,
-                                        instant_to_ntz, ntz_to_instant, read_changelog)
+                                        read_changelog)
 from linework.sources.records import parse_employees
 
 # Lines count for a day only if they land at most this long after the day ends.
 ALLOWED_LATENESS = "INTERVAL 2 DAYS"
-# Event-time watermark delay for daily counts: a day ends, lines may land up to
-# two days later, and a file's data time precedes its landing by up to a day.
-DAY_WATERMARK = "73 hours"
+# State lives on the executors' disks, not in their memory, and in the checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
@@ -50,12 +50,16 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
         writer = writer.format(sink).option("path", path)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(
         processingTime="10 seconds")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    settings = {"spark.sql.shuffle.partitions": str(parts),
+                "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def start_word_totals(lines: DataFrame, table: str, checkpoint: str,
@@ -119,35 +123,40 @@ def enriched_staff_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def start_daily_word_counts(lines: DataFrame, path: str, checkpoint: str,
+def start_daily_word_counts(lines: DataFrame, table: str, checkpoint: str,
                             trigger_once: bool = True, state_partitions: int | None = None):
-    """Word counts per calendar day of ``file_time``, appended once per day.
+    """Running word counts per calendar day of ``file_time`` into a changelog table.
 
-    A line counts for its day only if it lands at most two days after the
-    day ends; later lines are dropped by that rule, whatever the batch.  The
-    watermark on ``file_time`` then closes days and bounds the state.  When
-    files arrive in landing order and each file's data time precedes its
-    landing, the 73-hour watermark never drops a line the rule admits.
+    A line counts for its day only if it lands at most two days after the day
+    ends; later lines are dropped by that rule, whatever the batch.  One more
+    row, without day and word, keeps the newest landing time.  It alone closes
+    days, so a file with a wrong data time can't.
     """
-    timed = lines.select("source_file", "byte_offset", "line", "file_time", "landed_at",
-                         ntz_to_instant("file_time").alias("_event"))
-    distinct = (timed.withWatermark("_event", DAY_WATERMARK)
-                     .dropDuplicates(["source_file", "byte_offset", "_event"]))
-    admitted = distinct.where(
-        F.col("landed_at") <= day_end("file_time") + F.expr(ALLOWED_LATENESS))
-    words = tokenize(admitted, "line", "word", keep=("_event",))
-    counts = words.groupBy(F.window("_event", "1 day"), "word").agg(
-        F.count(F.lit(1)).alias("word_count"))
-    out = counts.select(instant_to_ntz("window.start").alias("window_start"),
-                        instant_to_ntz("window.end").alias("window_end"), "word",
-                        "word_count")
-    return _start(out, checkpoint, "append", trigger_once, sink="parquet", path=path,
-                  state_partitions=state_partitions)
+    distinct = distinct_stream_lines(lines.select("source_file", "byte_offset", "line",
+                                                  "file_time", "landed_at"))
+    admitted = F.col("landed_at") <= day_end("file_time") + F.expr(ALLOWED_LATENESS)
+    clock = F.array(F.lit(None).cast("string"))
+    words = distinct.select(
+        F.date_trunc("day", "file_time").cast("timestamp_ntz").alias("day"), "landed_at",
+        F.explode(F.when(admitted, F.concat(tokens("line"), clock)).otherwise(clock))
+        .alias("word"))
+    counts = words.groupBy(F.when(F.col("word").isNotNull(), F.col("day")).alias("window_start"),
+                           "word").agg(F.count(F.lit(1)).alias("word_count"),
+                                       F.max("landed_at").alias("newest"))
+    return _start(counts, checkpoint, "update", trigger_once,
+                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
-def daily_word_counts_table(spark: SparkSession, path: str) -> DataFrame:
-    """Closed days written by :func:`start_daily_word_counts`."""
-    return spark.read.parquet(path)
+def daily_word_counts_table(spark: SparkSession, table: str) -> DataFrame:
+    """Counts of the closed days: those whose end is over two days before the
+    newest landing time.  A file presented out of landing order still adds its
+    admitted lines to a closed day."""
+    current = read_changelog(spark, table, ["window_start", "word"], ["word_count", "newest"])
+    clock = current.where("word is null").select(F.col("newest").alias("now"))
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 DAY")
+    return (current.where("word is not null").crossJoin(F.broadcast(clock))
+            .where(window_end + F.expr(ALLOWED_LATENESS) < F.col("now"))
+            .select("window_start", window_end.alias("window_end"), "word", "word_count"))
 
 
 def daily_word_counts(lines: DataFrame) -> DataFrame:

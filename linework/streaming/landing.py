@@ -44,37 +44,14 @@ def read_landing(spark: SparkSession, folder: str, files_per_batch: int = 1,
             .parquet(folder))
 
 
-def _epoch_ntz() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-
-
-def ntz_to_instant(col: str | F.Column) -> F.Column:
-    """A wall-clock ``timestamp_ntz`` as the UTC instant with the same reading.
-
-    Event-time watermarks need instants; taking the reading as UTC keeps day
-    windows on the wall-clock calendar whatever the session time zone.
-    """
-    col = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col))
-
-
-def instant_to_ntz(col: str | F.Column) -> F.Column:
-    """Inverse of :func:`ntz_to_instant`."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), _epoch_ntz())
-
-
-def distinct_stream_lines(lines: DataFrame, delay: str = "7 days") -> DataFrame:
+def distinct_stream_lines(lines: DataFrame) -> DataFrame:
     """Drop copies of a line that arrive again, in the same or a later batch.
 
-    Copies agree on every column, ``landed_at`` included, so the dedup key
-    carries the landing time and a watermark on it bounds the state: a key is
-    forgotten ``delay`` after the newest landing time seen.
+    No watermark forgets lines: a file counts in full however late it is
+    presented.  The state therefore holds the identity of every line taken;
+    queries keep it on disk (see ``STATE_STORE`` in the jobs module).
     """
-    timed = lines.withColumn("_landed", ntz_to_instant("landed_at"))
-    return (timed.withWatermark("_landed", delay)
-                 .dropDuplicates(["source_file", "byte_offset", "_landed"])
-                 .drop("_landed"))
+    return lines.dropDuplicates(["source_file", "byte_offset"])
 
 
 def _file_system(spark: SparkSession, path: str):

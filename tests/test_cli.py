@@ -3,7 +3,7 @@
 import pytest
 
 from linework.__main__ import jobs, main
-from conftest import DATA_ROOT, fresh_dir
+from landed_helpers import DATA_ROOT, fresh_dir
 
 
 def test_cli_lists_and_runs_a_job(spark, scratch, capsys):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from linework.plans import staff, words
-from conftest import DATA_ROOT, landed_rows
+from landed_helpers import DATA_ROOT, landed_rows
 
 SF = str(DATA_ROOT / "sf0.01")
 

@@ -10,7 +10,7 @@ from linework.plans import exports, words
 from linework.sources.kv_text import read_kv_text, resolve_folder, write_kv_text
 from linework.sources.sequence_file import read_sequence_file, write_sequence_file
 from linework.sources.text_files import read_files_by_key, read_lines, write_files_by_key
-from conftest import fresh_dir, landed_rows
+from landed_helpers import fresh_dir, landed_rows
 
 
 def test_kv_write_modes(spark, scratch):
@@ -107,7 +107,7 @@ def test_staff_export_spreads_a_large_department(spark, make_data, scratch):
 
 def test_employee_tables_and_quarantine(spark, scratch):
     from linework.plans import staff
-    from conftest import DATA_ROOT
+    from landed_helpers import DATA_ROOT
     data = str(DATA_ROOT / "odd")
     out = fresh_dir(scratch, "employee_tables")
     staff.write_employee_tables(spark, data, f"{out}/employees", f"{out}/quarantine")
@@ -157,7 +157,7 @@ def test_late_files_limit_and_rounding(spark, make_data):
     import datetime as dt
 
     from linework.plans import staff
-    from conftest import landed_rows
+    from landed_helpers import landed_rows
     start = dt.datetime(2026, 5, 1, 12, 0)
     two_days = dt.timedelta(days=2)
     # Made-up files landing exactly at, just over and well over the limit.

@@ -6,7 +6,7 @@ import pytest
 
 from linework.operators.combine import fits_broadcast, lookup_join, measured_size
 from linework.plans import joins
-from conftest import DATA_ROOT, landed_rows
+from landed_helpers import DATA_ROOT, landed_rows
 
 EARLY = dt.datetime(2026, 1, 1)
 LATE = dt.datetime(2026, 7, 1)
@@ -22,7 +22,7 @@ EMPLOYEE_LINES = landed_rows("staff/e.csv", ["1,x,30,100,1", "2,y,31,100,10",
 
 @pytest.fixture(scope="module")
 def data(spark, scratch):
-    from conftest import fresh_dir, write_tables
+    from landed_helpers import fresh_dir, write_tables
     return write_tables(spark, fresh_dir(scratch, "joins"),
                         {"staff_lines": EMPLOYEE_LINES, "dept_lines": DEPARTMENT_LINES})
 
@@ -137,7 +137,7 @@ def test_bucket_files_are_sorted_by_department(spark, scratch):
     import glob
 
     import pyarrow.parquet as pq
-    from conftest import fresh_dir
+    from landed_helpers import fresh_dir
     folder = fresh_dir(scratch, "buckets")
     joins.write_bucketed_by_department(spark, str(DATA_ROOT / "sf0.001"), n=3,
                                        folder=folder).count()

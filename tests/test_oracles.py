@@ -4,7 +4,7 @@ rows (nulls, repeated rows, repeated keys) and on the smallest scale."""
 import pytest
 
 from linework.plans import departments, exports, joins, scheduled, sorts, staff, words
-from conftest import DATA_ROOT, duck_for, norm_rows
+from landed_helpers import DATA_ROOT, duck_for, norm_rows
 
 CASES = {
     "employee_ingest": (staff.employee_ingest, staff.EMPLOYEE_INGEST_SQL),

@@ -3,7 +3,7 @@
 import re
 
 from linework.plans import joins, staff, words
-from conftest import DATA_ROOT
+from landed_helpers import DATA_ROOT
 
 SF = str(DATA_ROOT / "sf0.001")
 

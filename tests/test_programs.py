@@ -11,7 +11,7 @@ from linework.operators import (average, average_by, extract_field, key_by, look
                                 secondary_sort, sorted_groups, sum_by, word_count)
 from linework.plans import joins, sorts, staff, words
 from linework.sources import parse_employees, read_sources
-from conftest import landed_rows
+from landed_helpers import landed_rows
 
 # The sample inputs of the classic programs (names are made up).
 EMPLOYEES = ["1,佐藤,27,270000,1", "2,田中,30,320000,2", "3,鈴木,27,260000,2",
@@ -23,7 +23,7 @@ TEXT_TWO = ["ddd aaa bbb", "bbb", "ddd"]
 
 @pytest.fixture(scope="module")
 def sample(spark, scratch):
-    from conftest import fresh_dir, write_tables
+    from landed_helpers import fresh_dir, write_tables
     return write_tables(spark, fresh_dir(scratch, "sample"), {
         "staff_lines": landed_rows("Employee/Employee.txt", EMPLOYEES),
         "dept_lines": landed_rows("Department/Department.txt", DEPARTMENTS),
@@ -170,7 +170,7 @@ def _parts(folder):
 
 
 def test_program_outputs(spark, sample, scratch):
-    from conftest import fresh_dir
+    from landed_helpers import fresh_dir
     from linework.plans.programs import write_program_outputs
     folders = write_program_outputs(spark, sample, fresh_dir(scratch, "programs"), n=2)
     flat = {name: [line for part in _parts(folder) for line in part]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linework.operators.sort import partial_sort, secondary_sort, total_sort
 from linework.plans import sorts, words
 from linework.plans.staff import ages
-from conftest import DATA_ROOT, fresh_dir, landed_rows
+from landed_helpers import DATA_ROOT, fresh_dir, landed_rows
 
 SF = str(DATA_ROOT / "sf0.001")
 # The smallest scale and the copy with odd rows (nulls, repeats, repeated keys).

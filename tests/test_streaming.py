@@ -11,7 +11,7 @@ from linework.plans.joins import department_lookup, join_dept_name_lookup
 from linework.sources.landed import LANDED_SCHEMA
 from linework.streaming import incremental, jobs
 from linework.streaming.landing import read_landing, run_to_end
-from conftest import DATA_ROOT, fresh_dir, landed_rows, write_tables
+from landed_helpers import DATA_ROOT, fresh_dir, landed_rows, write_tables
 
 DAY = dt.timedelta(days=1)
 BASE = dt.datetime(2026, 4, 1, 8, 0)
