@@ -183,3 +183,29 @@ def test_small_run_rewrites_only_touched_buckets(spark, scratch):
     table = {r["employee_id"]: (r["age"], r["department_id"])
              for r in incremental.staff_table(spark, state).collect()}
     assert len(table) == 200 and table[7] == (31, 2) and table[9] == (30, 1)
+
+
+def test_lines_presented_far_out_of_order_count_in_full(spark, scratch):
+    base = fresh_dir(scratch, "late")
+    landing = f"{base}/landing"
+    start = dt.datetime(2026, 4, 1, 8)
+    # Made-up files: the fourth landed 20 days before the others, the second
+    # carries a data time years ahead.
+    files = [(start, 20), (dt.datetime(2030, 1, 1), 21), (start + 20 * DAY, 22),
+             (start - 2 * DAY, 0), (start + 21 * DAY, 23), (start + 22 * DAY, 24)]
+    rows = []
+    for i, (file_time, landed) in enumerate(files):
+        part = landed_rows(f"f{i}", [f"w{i} all"], file_time, start + landed * DAY)
+        drop_file(spark, landing, f"f{i}", part)
+        rows += part
+    lines = read_landing(spark, landing)
+    run_to_end(jobs.start_word_totals(lines, f"{base}/totals", f"{base}/ck1"))
+    totals = {r["word"]: r["word_count"]
+              for r in jobs.word_totals_table(spark, f"{base}/totals").collect()}
+    assert totals == {"all": 6, **{f"w{i}": 1 for i in range(6)}}
+    run_to_end(jobs.start_daily_word_counts(lines, f"{base}/daily", f"{base}/ck2"))
+    closed = {(r["window_start"], r["word"]) for r in
+              jobs.daily_word_counts_table(spark, f"{base}/daily").collect()}
+    assert closed == {(dt.datetime(2026, 3, 30), "w3"), (dt.datetime(2026, 3, 30), "all"),
+                      (dt.datetime(2026, 4, 21), "w2"), (dt.datetime(2026, 4, 21), "all"),
+                      (dt.datetime(2026, 4, 22), "w4"), (dt.datetime(2026, 4, 22), "all")}
