@@ -4,8 +4,10 @@ Jaccard distance is a metric, so a distance to a pivot bounds distances
 between documents.  Unrelated documents all lie near distance 1 from any
 pivot, so pivots can't part a whole corpus.  Regions come first from slices: a
 set's shingles are dealt into more classes than two linked sets can have
-differences, so linked sets agree on a whole class.  Sets that share a slice,
-directly or through others, form a region.  Within a region pivots do the
+differences, so linked sets agree on a whole class, a slice.  Sets that share a
+slice may still differ by far; counts of their shingles in ``COUNTERS`` bins
+bound the difference from below and part most of these.  What holds together
+after that is a region.  Within a region pivots do the
 rest: documents within the link distance join the pivot's group, and the
 triangle inequality leaves only a window of documents to compare.  Regions too
 large for one task are joined pivot block by pivot block.
@@ -30,6 +32,9 @@ from linework.operators.combine import fits_broadcast
 SIZE_STEP = 1.5
 #: Shingles of a region that one task joins, and of the pivots sent out at once.
 REGION_SHINGLES, PIVOT_SHINGLES = 4_000_000, 1_000_000
+#: Bins of a set's counts, and the members of a slice that are compared by them.
+#: A slice with more members is kept whole.
+COUNTERS, SLICE_MEMBERS = 256, 20_000
 _BITS = 53
 
 
@@ -91,7 +96,7 @@ def slice_keys(shingles: np.ndarray, counts: np.ndarray,
 
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set) and its slice keys."""
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set), its counts and slice keys."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -100,16 +105,87 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             ends = np.cumsum(counts)
             node = mix((total[ends] - total[ends - counts]) ^ counts.astype(np.uint64))
             keys, owner = slice_keys(shingles, counts, percent)
+            bins = np.bincount(
+                np.repeat(np.arange(batch.num_rows), counts) * COUNTERS
+                + (mix(shingles) % np.uint64(COUNTERS)).astype(np.int64),
+                minlength=batch.num_rows * COUNTERS)
+            bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, COUNTERS)
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(node.view(np.int64)),
+                 pa.array([b.tobytes() for b in bins], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                           pa.array(keys[order].view(np.int64)))],
-                names=["doc_id", "n_shingles", "node", "keys"])
+                names=["doc_id", "n_shingles", "node", "bins", "keys"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>")
+        sign, "doc_id bigint, n_shingles bigint, node bigint, bins binary, "
+              "keys array<bigint>")
+
+
+def _possible_links(signed: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all sets which share a slice and may link by their counts."""
+    keys = signed.select("node", F.explode("keys").alias("key"))
+    name = F.xxhash64("node")
+    low, high = name.bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(name, 32)
+    groups = (keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"),
+                                      F.sum(low).alias("low"), F.sum(high).alias("high"))
+              .where("least != most"))
+    # Near copies share many slices; each set of members is compared once.
+    chosen = groups.groupBy("least", "most", "low", "high").agg(F.min("key").alias("key"))
+    sets = signed.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
+    members = (keys.join(chosen.select("key"), "key").distinct().join(sets, "node")
+               .select("key", "node", "n", "bins")
+               .repartition("key").sortWithinPartitions("key", "node"))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        hub = None  # (key, node) of a slice with too many members to compare
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            key = table.column("key").to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            open_group = int(first[-1])
+            if len(key) - open_group > SLICE_MEMBERS:
+                hub = (key[-1], table.column("node")[open_group].as_py())
+                open_group = len(key)
+            yield _compare_slices(table.slice(0, open_group), hub, percent)
+            rest = table.slice(open_group)
+        if rest is not None:
+            yield _compare_slices(rest, hub, percent)
+
+    return members.mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _compare_slices(table: pa.Table, hub: tuple[int, int] | None,
+                    percent: int) -> pa.RecordBatch:
+    """Edges within each slice's members; all members of a large slice hang on its hub."""
+    key, node, size = (table.column(c).to_numpy() for c in ("key", "node", "n"))
+    bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(
+        -1, COUNTERS)
+    bounds = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(
+        key) else np.zeros(1, np.int64)
+    links: list[tuple[int, int]] = []
+    for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
+        if hub is not None and key[start] == hub[0]:
+            links += [(hub[1], int(n)) for n in node[start:stop]]
+            continue
+        group = np.arange(start, stop)
+        for pivot in range(start, stop - 1):
+            other = start + np.flatnonzero(group != group[pivot - start])
+            other = other[(size[other] * 100 >= size[pivot] * percent)
+                          & (size[other] * percent <= size[pivot] * 100)]
+            if not len(other):
+                continue
+            apart = np.abs(bins[other].astype(np.int16) - bins[pivot]).sum(1)
+            near = other[apart <= _differences(np.minimum(size[other], size[pivot]), percent)]
+            links += [(int(node[pivot]), int(node[n])) for n in near]
+            group[np.isin(group, group[near - start])] = group[pivot - start]
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
+                                      names=["a", "b"])
 
 
 class SetBlock:
@@ -247,11 +323,8 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     with nothing.  Repeated rows are returned as often as they occur.
     """
     signed = saved(_signatures(docs, width, percent))
-    keys = signed.select("node", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-              .where("hub != last").select("key", "hub"))
-    near = keys.join(shared, "key").where("node != hub").select("node", "hub").distinct()
-    regions = connected_components(near).withColumnRenamed("component", "region")
+    regions = connected_components(_possible_links(signed, percent)).withColumnRenamed(
+        "component", "region")
 
     # One document stands for all with the same set.
     chosen = saved(signed.groupBy("node").agg(
