@@ -140,7 +140,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["doc_id", "part", "before", "ids"])
 
     decoded = shards.mapInArrow(decode, "doc_id bigint, part int, before bigint, ids binary")
-    return (decoded.join(offsets, "part")
+    # One row for each part: few enough to send to every task, so no ids are shuffled.
+    return (decoded.join(F.broadcast(offsets), "part")
             .select("doc_id", (F.col("part_start") + F.col("before")).alias("start"), "ids"))
 
 
