@@ -88,6 +88,11 @@ class Texts:
         self.data = (np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
                      if data is not None else np.zeros(0, np.uint8))
 
+    def lower(self) -> Texts:
+        """The same texts with ASCII letters lower-cased."""
+        self.data = self.data + np.uint8(32) * ((self.data >= 65) & (self.data <= 90))
+        return self
+
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and counts per text of the runs of True, cut at text ends."""
         size = len(self.data)
