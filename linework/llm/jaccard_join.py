@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from linework.llm.bytetext import Texts, mix, shingle_hashes, slices, span_hashes
 from linework.llm.components import connected_components
 from linework.llm.lineage import saved, without_ids
-from linework.operators.combine import fits_broadcast
+from linework.operators.combine import fits_broadcast, lookup_join
 
 #: Sizes in one class scheme differ by this factor at most.
 SIZE_STEP = 1.5
@@ -50,6 +50,13 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << _BITS) - 1), counts
 
 
+def set_names(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each whole set; sets with the same members share it."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles))])
+    ends = np.cumsum(counts)
+    return mix((total[ends] - total[ends - counts]) ^ counts.astype(np.uint64)).view(np.int64)
+
+
 def _differences(size: np.ndarray, percent: int) -> np.ndarray:
     """Most shingles in only one of two linked sets, the smaller of this size."""
     return size * (100 - percent) // percent
@@ -101,9 +108,6 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, counts = shingle_sets(Texts(batch.column("text")), width)
-            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles))])
-            ends = np.cumsum(counts)
-            node = mix((total[ends] - total[ends - counts]) ^ counts.astype(np.uint64))
             keys, owner = slice_keys(shingles, counts, percent)
             bins = np.bincount(
                 np.repeat(np.arange(batch.num_rows), counts) * COUNTERS
@@ -113,7 +117,7 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(node.view(np.int64)),
+                [batch.column("doc_id"), pa.array(counts), pa.array(set_names(shingles, counts)),
                  pa.array([b.tobytes() for b in bins], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                           pa.array(keys[order].view(np.int64)))],
@@ -327,18 +331,22 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         "component", "region")
 
     # One document stands for all with the same set.
-    chosen = saved(signed.groupBy("node").agg(
-        F.min("doc_id").alias("of"), F.max("n_shingles").alias("n")).join(regions, "node"))
+    sets = saved(signed.groupBy("node").agg(
+        F.min("doc_id").alias("of"), F.max("n_shingles").alias("n"), F.count("*").alias("held")))
+    chosen = saved(sets.join(regions, "node"))
     wanted = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, counts = shingle_sets(Texts(batch.column("text")), width)
             ends = np.cumsum(counts)
+            packed = pa.array([shingles[e - c:e].tobytes() for e, c in zip(ends, counts)],
+                              pa.binary())
+            # Another text may have the same id.
+            same = pa.array(set_names(shingles, counts) == batch.column("node").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("region"), batch.column("node"), batch.column("n"),
-                 pa.array([shingles[e - c:e].tobytes() for e, c in zip(ends, counts)],
-                          pa.binary())], names=["region", "node", "n", "shingles"])
+                [batch.column("region"), batch.column("node"), batch.column("n"), packed],
+                names=["region", "node", "n", "shingles"]).filter(same)
 
     members = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                .join(wanted, F.col("doc_id") == F.col("of")).select("region", "node", "n", "text")
@@ -349,13 +357,13 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     if weights.head(1):
         links += _join_large(members.join(weights, "region", "left_semi"), percent)
     groups = connected_components(reduce(DataFrame.unionAll, links))
-    placed = saved(signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-                   .select("doc_id", "n_shingles",
-                           F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-                           .alias("grp")))
-    least = placed.where("grp is not null").groupBy("grp").agg(
-        F.min("doc_id").alias("component_id"))
-    return placed.join(least, "grp", "left").select(
+    # Groups are labelled by their sets, so that copies of one text never meet in one task.
+    linked = sets.join(groups, "node", "left")
+    least = linked.groupBy("component").agg(F.min("of").alias("least"))
+    labels = saved(linked.where("n > 0 and (held > 1 or component is not null)")
+                   .join(least.where("component is not null"), "component", "left")
+                   .select("node", F.coalesce("least", "of").alias("component_id")))
+    return lookup_join(signed.select("doc_id", "n_shingles", "node"), labels, "node").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

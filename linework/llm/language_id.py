@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.bytetext import Texts, slices
+from linework.llm.lineage import saved
+from linework.operators.combine import lookup_join
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -148,7 +150,12 @@ def train_language_network(docs: DataFrame, learn_from: Column | None = None) ->
     if learn_from is not None:
         known = known.where(learn_from)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    # Only about twice the rows wanted of each language are shuffled.
+    sizes = saved(known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n")))
+    share = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    likely = (lookup_join(known.select("doc_id", "lang"), sizes, "lang")
+              .where(share * F.col("n") <= 2 * SAMPLE_ROWS))
+    chosen = (likely.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= SAMPLE_ROWS))
     ids = [r["doc_id"] for r in chosen.orderBy("place", "lang")
            .limit(SAMPLE_ROWS * MOST_LANGUAGES).collect()]
