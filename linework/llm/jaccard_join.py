@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.bytetext import Texts, mix, shingle_hashes, slices, span_hashes
@@ -128,18 +128,21 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
               "keys array<bigint>")
 
 
-def _possible_links(signed: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all sets which share a slice and may link by their counts."""
-    keys = signed.select("node", F.explode("keys").alias("key"))
-    name = F.xxhash64("node")
-    low, high = name.bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(name, 32)
-    groups = (keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"),
-                                      F.sum(low).alias("low"), F.sum(high).alias("high"))
-              .where("least != most"))
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all sets which share a slice and may link by their counts.
+
+    ``sets`` has one row for each ``node``.
+    """
+    # Most slices belong to one set: all keys are shuffled once, and only shared ones go on.
+    same = Window.partitionBy("key")
+    shared = saved(sets.select("node", F.explode("keys").alias("key"))
+                   .select("key", "node", F.count("*").over(same).alias("held"),
+                           F.bit_xor(F.xxhash64("node")).over(same).alias("members"))
+                   .where("held > 1").drop("held"))
     # Near copies share many slices; each set of members is compared once.
-    chosen = groups.groupBy("least", "most", "low", "high").agg(F.min("key").alias("key"))
-    sets = signed.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("bins").alias("bins"))
-    members = (keys.join(chosen.select("key"), "key").distinct().join(sets, "node")
+    chosen = shared.groupBy("members").agg(F.min("key").alias("key")).select("key")
+    members = (shared.select("key", "node").join(chosen, "key")
+               .join(sets.select("node", F.col("n_shingles").alias("n"), "bins"), "node")
                .select("key", "node", "n", "bins")
                .repartition("key").sortWithinPartitions("key", "node"))
 
@@ -326,13 +329,16 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     fewer words is one shingle; null, empty and blank texts have none and link
     with nothing.  Repeated rows are returned as often as they occur.
     """
-    signed = saved(_signatures(docs, width, percent))
-    regions = connected_components(_possible_links(signed, percent)).withColumnRenamed(
-        "component", "region")
-
+    signed = saved(_signatures(docs, width, percent)
+                   .withColumn("row", F.monotonically_increasing_id()))
     # One document stands for all with the same set.
     sets = saved(signed.groupBy("node").agg(
-        F.min("doc_id").alias("of"), F.max("n_shingles").alias("n"), F.count("*").alias("held")))
+        F.min("doc_id").alias("of"), F.max("n_shingles").alias("n"), F.count("*").alias("held"),
+        F.min("row").alias("first")))
+    copied = sets.where("held > 1").select("node", "first")
+    distinct = lookup_join(signed, copied, "node").where("first is null or row = first")
+    regions = connected_components(_possible_links(distinct, percent)).withColumnRenamed(
+        "component", "region")
     chosen = saved(sets.join(regions, "node"))
     wanted = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
 
