@@ -317,6 +317,7 @@ def _join_large(members: DataFrame, percent: int) -> list[DataFrame]:
                                                       pa.array(b, pa.int64())], names=["a", "b"])
 
         links.append(saved(members.select("region", "node", "shingles").mapInArrow(meet, schema)))
+        shared.destroy()  # the links are stored, so no task needs the pivots again
         done = saved(done.unionAll(members.where(F.col("node").isin(pivots)).select("node")))
 
 
