@@ -151,6 +151,16 @@ def test_word_model_scores(docs, texts, monkeypatch):
         assert row["base_score"] == pytest.approx(base) and -1e9 < row["score"] < 0
 
 
+def test_scores_do_not_depend_on_which_counts_are_joined(docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FIRST_STEPS", 20)
+    found = []
+    for sent in (1 << 20, 5):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", sent)
+        rows = lm_scoring.score_documents(docs, F.col("doc_id") % 4 != 0).collect()
+        found.append({r["doc_id"]: r["score"] for r in rows})
+    assert found[1] == pytest.approx(found[0], rel=1e-5)
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rnd = random.Random(2)
     item = " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(25))
