@@ -5,6 +5,7 @@ near such an entity can reveal it just as well: a name, an account, a nickname.
 How strongly is estimated from the whole corpus: with PMI(t, e) the pointwise
 mutual information of term and entity and IC(e) the entity's information
 content, a term discloses an entity when PMI(t, e) >= DISCLOSURE * IC(e).
+Both count different texts, so copies of a document change nothing.
 Disclosing terms are masked wherever they occur.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.bytetext import Texts, slices, span_hashes
 from linework.llm.lineage import saved
+from linework.operators.combine import lookup_join
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Terms on either side of an entity that are weighed.
@@ -85,13 +87,14 @@ def _term_hashes(terms: list[str]) -> np.ndarray:
 
 
 def _entity_contexts(docs: DataFrame) -> DataFrame:
-    """A row for each term near an entity: ``entity``, ``term`` and a hash of
-    the surroundings."""
+    """A row for each term near an entity: ``entity``, ``term`` and hashes of
+    the surroundings and of the whole text."""
 
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            entities, terms, contexts = [], [], []
-            for text in batch.column("text").to_pylist():
+            entities, terms, contexts, whole = [], [], [], []
+            for text, name in zip(batch.column("text").to_pylist(),
+                                  batch.column("whole").to_pylist()):
                 spans = entity_spans(text or "")
                 for start, kind, end in spans:
                     reach = 40 * CONTEXT
@@ -102,24 +105,30 @@ def _entity_contexts(docs: DataFrame) -> DataFrame:
                         entities.append(f"{KINDS[kind]}:{text[start:end].lower()}")
                         terms.append(term)
                         contexts.append(around)
+                        whole.append(name)
             if terms:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(entities), pa.array(terms), pa.array(contexts)],
-                    names=["entity", "term", "context"])
+                    [pa.array(entities), pa.array(terms), pa.array(contexts), pa.array(whole)],
+                    names=["entity", "term", "context", "whole"])
 
-    return (docs.select("text").mapInArrow(near, "entity string, term string, context string")
-            .select("entity", "term", F.xxhash64("context").alias("context")))
+    return (docs.select("text", F.xxhash64("text").alias("whole"))
+            .mapInArrow(near, "entity string, term string, context string, whole bigint")
+            .select("entity", "term", F.xxhash64("context").alias("context"), "whole"))
 
 
-def _document_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
-    """In how many texts each of the terms occurs."""
+def _text_counts(docs: DataFrame, copies: DataFrame, terms: list[str]) -> dict[str, int]:
+    """In how many different texts each of the terms occurs.
+
+    ``copies`` has the number of rows, ``n``, of every text that has several, by
+    its hash ``whole``.  Each of them counts as that part of a text.
+    """
     hashes = _term_hashes(terms)
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast(hashes[order])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
-        total = np.zeros(len(wanted), np.int64)
+        total = np.zeros(len(wanted))
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
             starts, ends, counts = texts.runs(_IN_TERM[texts.data])
@@ -127,30 +136,34 @@ def _document_counts(docs: DataFrame, terms: list[str]) -> dict[str, int]:
             at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
             hit = wanted[at] == found
             owner = np.repeat(np.arange(texts.n), counts)[hit]
-            once = np.unique(at[hit] * np.int64(texts.n) + owner) // texts.n
-            total += np.bincount(once, minlength=len(wanted))
+            once, owner = np.divmod(np.unique(at[hit] * np.int64(texts.n) + owner), texts.n)
+            part = 1 / batch.column("n").fill_null(1).to_numpy()
+            total += np.bincount(once, part[owner], len(wanted))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])],
                                          names=["place", "n"])
 
-    rows = (docs.select("text").mapInArrow(count, "place bigint, n bigint")
-            .groupBy("place").agg(F.sum("n").alias("n")).collect())
+    rows = (lookup_join(docs.select("text", F.xxhash64("text").alias("whole")), copies, "whole")
+            .select("text", "n").mapInArrow(count, "place bigint, n double")
+            .groupBy("place").agg(F.round(F.sum("n")).cast("long").alias("n")).collect())
     return {terms[order[r["place"]]]: r["n"] for r in rows}
 
 
 def disclosing_terms(docs: DataFrame) -> list[str]:
     """Terms that reveal a protected entity, by co-occurrence over all of ``docs``."""
     contexts = saved(_entity_contexts(docs).distinct())
-    entities = contexts.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    pairs = (contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-             .where(F.col("n_both") >= SUPPORT).join(entities, "entity")
-             .orderBy("term", "entity"))
-    total = None
+    entities = contexts.groupBy("entity").agg(F.count_distinct("whole").alias("n_entity"))
+    pairs = (contexts.groupBy("entity", "term")
+             .agg(F.count_distinct("whole").alias("n_both"),
+                  F.count_distinct("context").alias("support"))
+             .where(F.col("support") >= SUPPORT).join(entities, "entity")
+             .select("entity", "term", "n_both", "n_entity").orderBy("term", "entity"))
+    total, copies = 0, None
     found: set[str] = set()
     block: list = []
 
     def judge() -> None:
-        counts = _document_counts(docs, sorted({r["term"] for r in block}))
+        counts = _text_counts(docs, copies, sorted({r["term"] for r in block}))
         for r in block:
             information = math.log2(max(total, 2) / min(r["n_entity"], total))
             seen = max(counts.get(r["term"], 0), r["n_both"])
@@ -159,7 +172,10 @@ def disclosing_terms(docs: DataFrame) -> list[str]:
                 found.add(r["term"])
 
     for row in pairs.toLocalIterator():
-        total = total or docs.count()
+        if copies is None:
+            texts = saved(docs.groupBy(F.xxhash64("text").alias("whole"))
+                          .agg(F.count("*").alias("n")))
+            total, copies = texts.count(), texts.where("n > 1")
         block.append(row)
         if len(block) == BLOCK_TERMS:
             judge()

@@ -208,3 +208,13 @@ def test_terms_that_give_an_entity_away_are_masked(spark):
     assert "[term] [email]" in got[200] and got[0] == rows[0][1]
 
 
+def test_copies_of_a_document_do_not_hide_a_name(spark):
+    rnd = random.Random(6)
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    rows = [" ".join(rnd.choices(words, k=30)) for _ in range(200)]
+    # An invented person whose name only appears beside the address.
+    named = [f"{' '.join(rnd.choices(words, k=8))} Zorblat zed@mail.example.org"
+             f" {' '.join(rnd.choices(words, k=8))}" for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(rows + named + named[:1] * 20)),
+                                 "doc_id long, text string").repartition(5)
+    assert sanitise.disclosing_terms(docs) == ["zorblat"]
