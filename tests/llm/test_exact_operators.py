@@ -21,6 +21,7 @@ from linework.llm import (
     sanitise,
     token_files,
 )
+from linework.llm.attention import AttentionModel
 from linework.llm.wordcoder import default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,6 +152,16 @@ def test_word_model_scores(docs, texts, monkeypatch):
         assert row["base_score"] == pytest.approx(base) and -1e9 < row["score"] < 0
 
 
+def test_every_subword_is_trained_on_once():
+    rng = np.random.default_rng(3)
+    counts = np.array([1, 500, 32, 33, 2000])
+    ids = rng.integers(0, 200, counts.sum())
+    model = AttentionModel(ids, 201, 200)
+    targets = np.concatenate([t.ravel() for _, t in
+                              lm_scoring._training_batch(model, ids, counts, rng)])
+    assert (np.bincount(targets[targets >= 0]) == np.bincount(model.class_of[ids])).all()
+
+
 def test_scores_do_not_depend_on_which_counts_are_joined(docs, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FIRST_STEPS", 20)
     found = []
