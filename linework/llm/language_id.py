@@ -29,6 +29,11 @@ EMBED = 8
 SAMPLE_ROWS, SAMPLE_WINDOWS, MOST_LANGUAGES = 400, 8, 200
 STEPS, BATCH, RATE = 1200, 64, 0.01
 UNKNOWN = "und"
+#: A text is in no known language if its score is so many deviations below that of
+#: labelled texts.  More windows make a score surer, up to ``SURE_WINDOWS``.
+DEVIATIONS, SURE_WINDOWS = 4, 12
+#: Labelled rows that a language's usual score is taken from, at least.
+LEAST_ROWS = 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -226,10 +231,41 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     return docs.mapInArrow(predict, f"{schema}, lang_pred string, lang_score double")
 
 
+def _windows_counted() -> Column:
+    return F.least(F.ceil(F.octet_length("text") / WINDOW), F.lit(SURE_WINDOWS))
+
+
+def usual_scores(docs: DataFrame, network: ByteNetwork | None) -> dict[str, tuple[float, float]]:
+    """Mean score of each language's labelled texts, and a single window's deviation.
+
+    ``docs`` should be rows that the network wasn't trained on.  Languages with
+    fewer than ``LEAST_ROWS`` rows are left out.
+    """
+    n, score = _windows_counted(), F.col("lang_score")
+    rows = (identify_languages(docs.select("text", "lang").where("lang is not null"), network)
+            .where("lang = lang_pred").groupBy("lang")
+            .agg(F.count("*").alias("rows"), F.sum(n).alias("n"), F.sum(n * score).alias("sum"),
+                 F.sum(n * score * score).alias("squares"))
+            .where(F.col("rows") >= LEAST_ROWS).collect())
+    return {r["lang"]: (r["sum"] / r["n"],
+                        (max(r["squares"] - r["sum"] ** 2 / r["n"], 0) / r["rows"]) ** 0.5)
+            for r in rows}
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a language that ``docs`` has labels for."""
-    found = identify_languages(docs, train_language_network(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents whose text is in a language that ``docs`` has labels for.
+
+    The network names a learnt language for every text, so texts whose score is
+    far below the usual one of that language go too.  What is usual comes from
+    a fifth of the labelled rows and a network trained on the others.
+    """
+    network = train_language_network(docs)
+    usual = usual_scores(docs.where(held_out(5)), train_language_network(docs, ~held_out(5)))
+    stays = F.col("lang_pred") != UNKNOWN
+    for lang, (mean, deviation) in usual.items():
+        least = mean - DEVIATIONS * deviation / F.sqrt(_windows_counted())
+        stays &= (F.col("lang_pred") != lang) | (F.col("lang_score") >= least)
+    return identify_languages(docs, network).where(stays).select(*docs.columns)
 
 
 def held_out(folds: int, fold: int = 0) -> Column:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from linework.llm import (
     decontaminate,
@@ -37,6 +38,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert [r["lang_pred"] for r in found] == ["und", "und", "en", "en"]
 
 
+def test_texts_in_a_language_without_labels_are_dropped(spark):
+    docs = spark.read.parquet(f"{DATA}/documents.parquet").where("length(text) > 1000")
+    labels = spark.read.parquet(f"{DATA}/labels.parquet").where("quality = 1")
+    german = F.col("lang") == "de"
+    rows = docs.withColumn("lang", F.when(~german, F.col("lang")))
+    kept = language_id.in_known_language(rows).select("doc_id")
+    foreign, clean = docs.where(german), docs.where(~german).join(labels, "doc_id")
+    assert foreign.join(kept, "doc_id").count() < 0.5 * foreign.count()
+    assert clean.join(kept, "doc_id").count() >= 0.99 * clean.count()
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{DATA}/labels.parquet")
     rows = (quality_model.document_quality_scores(spark, DATA).where("held_out")
