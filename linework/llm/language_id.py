@@ -256,11 +256,11 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose text is in a language that ``docs`` has labels for.
 
     The network names a learnt language for every text, so texts whose score is
-    far below the usual one of that language go too.  What is usual comes from
-    a fifth of the labelled rows and a network trained on the others.
+    far below the usual one of that language go too.  A fifth of the labelled
+    rows stays out of training to tell what is usual.
     """
-    network = train_language_network(docs)
-    usual = usual_scores(docs.where(held_out(5)), train_language_network(docs, ~held_out(5)))
+    network = train_language_network(docs, ~held_out(5)) or train_language_network(docs)
+    usual = usual_scores(docs.where(held_out(5)), network)
     stays = F.col("lang_pred") != UNKNOWN
     for lang, (mean, deviation) in usual.items():
         least = mean - DEVIATIONS * deviation / F.sqrt(_windows_counted())
