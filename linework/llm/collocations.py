@@ -31,7 +31,9 @@ COVERED = 80
 #: counts sharper, so fewer rare phrases get through to the second pass.
 SLACK = 2
 #: Phrases summed up before they leave a task, and bytes of text a partition.
-BLOCK, PARTITION_BYTES, LEAST_PARTITIONS = 1 << 22, 1 << 26, 64
+BLOCK, PARTITION_BYTES, LEAST_PARTITIONS = 1 << 21, 1 << 26, 64
+#: Bytes of text that a task works on at a time.
+SLICE = 1 << 20
 #: The filter of survivors has so many bits at most; a fuller one lets more rare
 #: phrases through to the exact count, never fewer frequent ones.
 FILTER_BITS = 28
@@ -166,7 +168,7 @@ def _blocks(texts: DataFrame, partitions: int) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             phrases = Phrases(batch)
             for n in range(1, WORDS + 1):
                 held.append(phrases.of(n)[0])
@@ -250,7 +252,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = sent.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             phrases, langs = Phrases(batch), batch.column("lang")
             totals = pa.table({"lang": langs, "n": pa.array(phrases.counts)}).group_by(
                 "lang").aggregate([("n", "sum")]).combine_chunks()
