@@ -225,7 +225,7 @@ def _survivors(blocks: DataFrame, partitions: int, bits: int, least: int) -> Dat
             flush()
             yield piece(part, summary)
 
-    dealt = blocks.repartition(partitions, "part").sortWithinPartitions(
+    dealt = blocks.repartitionById(partitions, F.col("part").cast("int")).sortWithinPartitions(
         "part", F.col("mass").isNull())
     return dealt.mapInArrow(summarise, "part bigint, flags binary")
 
