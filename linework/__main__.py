@@ -12,9 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from linework.plans import departments, exports, joins, scheduled, sorts, staff, words
+from linework.plans import (departments, exports, history, joins, scheduled, sorts, staff,
+                            vocabulary, words)
 
-MODULES = (staff, departments, words, joins, sorts, exports, scheduled)
+MODULES = (staff, departments, history, words, vocabulary, joins, sorts, exports, scheduled)
 
 
 def jobs() -> dict:

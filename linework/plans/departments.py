@@ -105,6 +105,26 @@ def departments_without_employees(spark: SparkSession, data_dir: str) -> DataFra
     return names.join(staffed, "department_id", "left_anti")
 
 
+def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count and payroll by department and age band, with all subtotals.
+
+    Employees are first summed up per department and band; the subtotals are made
+    from these sums.  ``level`` tells a subtotal from a row with an unknown key.
+    """
+    band = (F.floor(F.col("age") / 10) * 10).alias("age_band")
+    cells = staff_current_upsert(spark, data_dir).groupBy("department_id", band).agg(
+        F.count(F.lit(1)).alias("employees"), F.sum("salary").alias("total_salary"))
+    levels = F.when(F.grouping_id() == 0, "department_band").when(
+        F.grouping_id() == 1, "department").when(F.grouping_id() == 2, "band").otherwise("total")
+    sums = cells.cube("department_id", "age_band").agg(
+        levels.alias("level"), F.sum("employees").alias("employees"),
+        F.sum("total_salary").alias("total_salary"))
+    names = department_current(spark, data_dir).select("department_id", "department_name")
+    return lookup_join(sums, names, "department_id").select(
+        "level", "department_id", "department_name", "age_band", "employees", "total_salary",
+        (F.col("total_salary") / F.col("employees")).alias("avg_salary"))
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 DEPARTMENT_INGEST_SQL = f"""
@@ -160,3 +180,15 @@ DEPARTMENTS_WITHOUT_EMPLOYEES_SQL = f"""
 SELECT department_id, department_name FROM ({CURRENT_DEPARTMENTS_SQL})
 WHERE department_id NOT IN (SELECT department_id FROM ({CURRENT_EMPLOYEES_SQL}))
 """
+
+PAYROLL_ROLLUP_SQL = f"""
+WITH e AS (SELECT department_id, CAST(floor(age / 10) * 10 AS BIGINT) AS age_band, salary
+           FROM ({CURRENT_EMPLOYEES_SQL})),
+r AS (SELECT CASE grouping(department_id, age_band) WHEN 0 THEN 'department_band'
+               WHEN 1 THEN 'department' WHEN 2 THEN 'band' ELSE 'total' END AS level,
+             department_id, age_band, count(*) AS employees,
+             CAST(sum(salary) AS BIGINT) AS total_salary, avg(salary) AS avg_salary
+      FROM e GROUP BY CUBE (department_id, age_band) HAVING count(*) > 0)
+SELECT level, department_id, department_name, age_band, employees, total_salary, avg_salary
+FROM r LEFT JOIN ({CURRENT_DEPARTMENTS_SQL}) USING (department_id)
+"""

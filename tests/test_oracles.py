@@ -3,7 +3,8 @@ rows (nulls, repeated rows, repeated keys) and on the smallest scale."""
 
 import pytest
 
-from linework.plans import departments, exports, joins, scheduled, sorts, staff, words
+from linework.plans import (departments, exports, history, joins, scheduled, sorts, staff,
+                            vocabulary, words)
 from landed_helpers import DATA_ROOT, duck_for, norm_rows
 
 CASES = {
@@ -42,6 +43,20 @@ CASES = {
                                      departments.EMPLOYEES_WITHOUT_DEPARTMENT_SQL),
     "departments_without_employees": (departments.departments_without_employees,
                                       departments.DEPARTMENTS_WITHOUT_EMPLOYEES_SQL),
+    "payroll_rollup": (departments.payroll_rollup, departments.PAYROLL_ROLLUP_SQL),
+    "staff_history": (history.staff_history, history.STAFF_HISTORY_SQL),
+    "staff_lines_with_name_then": (history.staff_lines_with_name_then,
+                                   history.STAFF_LINES_WITH_NAME_THEN_SQL),
+    "staff_periods_by_department_name": (history.staff_periods_by_department_name,
+                                         history.STAFF_PERIODS_BY_DEPARTMENT_NAME_SQL),
+    "monthly_department_report": (history.monthly_department_report,
+                                  history.MONTHLY_DEPARTMENT_REPORT_SQL),
+    "pay_review": (history.pay_review, history.PAY_REVIEW_SQL),
+    "next_word_shares": (vocabulary.next_word_shares, vocabulary.NEXT_WORD_SHARES_SQL),
+    "word_weights_by_file": (vocabulary.word_weights_by_file,
+                             vocabulary.WORD_WEIGHTS_BY_FILE_SQL),
+    "rising_words_by_month": (vocabulary.rising_words_by_month,
+                              vocabulary.RISING_WORDS_BY_MONTH_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "word_count_by_file": (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     "distinct_words": (words.distinct_words, words.DISTINCT_WORDS_SQL),
