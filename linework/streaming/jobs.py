@@ -9,7 +9,8 @@ query; the ``*_table`` readers return the current result.
   changed rows go to a changelog table after every batch;
 * staff enrichment is a stream-static join appended to a Parquet table;
 * daily word counts go to a changelog table, too; a day is shown once the
-  newest landing time rules out that admissible lines are yet to land.
+  newest landing time rules out that admissible lines are yet to land;
+* the join of two streams keeps both sides in its state, so either may land first.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from linework.operators.combine import fits_broadcast
 from linework.operators.text import tokenize
 from linework.streaming.landing import (changelog_writer, day_end, distinct_stream_lines,
                                         read_changelog)
-from linework.sources.records import parse_employees
+from linework.sources.records import parse_departments, parse_employees
 
 # Lines count for a day only if they land at most this long after the day ends.
 ALLOWED_LATENESS = "INTERVAL 2 DAYS"
@@ -30,9 +31,9 @@ ALLOWED_LATENESS = "INTERVAL 2 DAYS"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
-           sink: str | None = None, path: str | None = None, batch_fn=None,
-           state_partitions: int | None = None):
+def start_stream(df: DataFrame, checkpoint: str, mode: str, trigger_once: bool,
+                 sink: str | None = None, path: str | None = None, batch_fn=None,
+                 state_partitions: int | None = None):
     """Start a query whose stateful operators keep ``state_partitions`` state
     partitions (default: one per core of the cluster).
 
@@ -69,8 +70,8 @@ def start_word_totals(lines: DataFrame, table: str, checkpoint: str,
                                                   "landed_at"))
     counts = tokenize(distinct, "line", "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("word_count"))
-    return _start(counts, checkpoint, "update", trigger_once,
-                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
+    return start_stream(counts, checkpoint, "update", trigger_once,
+                        batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
 def word_totals_table(spark: SparkSession, table: str) -> DataFrame:
@@ -88,8 +89,8 @@ def start_department_ages(lines: DataFrame, table: str, checkpoint: str,
     sums = parsed.groupBy("department_id").agg(
         F.sum(F.col("age").cast("long")).alias("age_sum"),
         F.count(F.lit(1)).alias("lines"))
-    return _start(sums, checkpoint, "update", trigger_once,
-                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
+    return start_stream(sums, checkpoint, "update", trigger_once,
+                        batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
 def department_ages_table(spark: SparkSession, table: str) -> DataFrame:
@@ -114,8 +115,8 @@ def start_staff_enrichment(lines: DataFrame, lookup: DataFrame, path: str,
     side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
     enriched = parsed.join(side, "department_id", "left").select(
         "department_id", "department_name", "source_file", "byte_offset", "line")
-    return _start(enriched, checkpoint, "append", trigger_once, sink="parquet", path=path,
-                  state_partitions=state_partitions)
+    return start_stream(enriched, checkpoint, "append", trigger_once, sink="parquet",
+                        path=path, state_partitions=state_partitions)
 
 
 def enriched_staff_table(spark: SparkSession, path: str) -> DataFrame:
@@ -123,6 +124,55 @@ def enriched_staff_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def start_department_join(staff: DataFrame, departments: DataFrame, path: str, checkpoint: str,
+                          trigger_once: bool = True, state_partitions: int | None = None,
+                          salts: int = 8):
+    """Append each pair of an employee line and a valid department line with the
+    same id to a Parquet table, whichever of the two lands first.
+
+    Nothing is forgotten, so no match is lost for coming late.  A department's
+    employee lines are spread over ``salts`` keys, and its name is sent to each,
+    so a large department doesn't fill one state partition.
+    """
+    lines = parse_employees(distinct_stream_lines(staff), keep=(
+        "source_file", "byte_offset", "line")).select(
+        "department_id", "source_file", "byte_offset", "line",
+        F.pmod(F.xxhash64("source_file", "byte_offset"), F.lit(salts)).alias("_salt"))
+    names = parse_departments(distinct_stream_lines(departments), on_error="drop", keep=(
+        "source_file", "byte_offset")).select(
+        "department_id", "department_name", F.col("source_file").alias("dept_source_file"),
+        F.col("byte_offset").alias("dept_byte_offset"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt"))
+    joined = lines.join(names, ["department_id", "_salt"]).select(
+        "department_id", "department_name", "source_file", "byte_offset", "line",
+        "dept_source_file", "dept_byte_offset",
+        F.concat_ws(",", "department_name", "line").alias("text"))
+    return start_stream(joined, checkpoint, "append", trigger_once, sink="parquet", path=path,
+                        state_partitions=state_partitions)
+
+
+def start_landing_day_word_counts(lines: DataFrame, table: str, checkpoint: str,
+                                  trigger_once: bool = True, state_partitions: int | None = None):
+    """Running word counts per calendar day of ``landed_at`` into a changelog table.
+
+    The day of landing is known on arrival, so no line is late for it.
+    """
+    distinct = distinct_stream_lines(lines.select("source_file", "byte_offset", "line",
+                                                  "landed_at"))
+    day = F.date_trunc("day", "landed_at").cast("timestamp_ntz").alias("window_start")
+    words = distinct.select(day, F.explode(tokens("line")).alias("word"))
+    counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return start_stream(counts, checkpoint, "update", trigger_once,
+                        batch_fn=changelog_writer(table), state_partitions=state_partitions)
+
+
+def landing_day_word_counts_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts of :func:`start_landing_day_word_counts`."""
+    current = read_changelog(spark, table, ["window_start", "word"], ["word_count"])
+    return current.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY"))
+                          .alias("window_end"), "word", "word_count")
+
+
 def start_daily_word_counts(lines: DataFrame, table: str, checkpoint: str,
                             trigger_once: bool = True, state_partitions: int | None = None):
     """Running word counts per calendar day of ``file_time`` into a changelog table.
@@ -143,8 +193,8 @@ def start_daily_word_counts(lines: DataFrame, table: str, checkpoint: str,
     counts = words.groupBy(F.when(F.col("word").isNotNull(), F.col("day")).alias("window_start"),
                            "word").agg(F.count(F.lit(1)).alias("word_count"),
                                        F.max("landed_at").alias("newest"))
-    return _start(counts, checkpoint, "update", trigger_once,
-                  batch_fn=changelog_writer(table), state_partitions=state_partitions)
+    return start_stream(counts, checkpoint, "update", trigger_once,
+                        batch_fn=changelog_writer(table), state_partitions=state_partitions)
 
 
 def daily_word_counts_table(spark: SparkSession, table: str) -> DataFrame:
