@@ -40,20 +40,32 @@ def write_sorted_by_age(spark: SparkSession, data_dir: str, path: str, n: int =
 
 
 def write_sorted_by_department(spark: SparkSession, data_dir: str, path: str,
-                               n: int | None = None, mode: str = "error") -> str:
+                               n: int | None = None, layout: str = "hash",
+                               mode: str = "error") -> str:
     """``department_id<TAB>line``, each department's lines together and
-    ascending by age: one group at a time, or a secondary sort over ``n``
-    parts.
+    ascending by age.
+
+    Without ``n`` rows are dealt out in this order, so the part files read one
+    after another are sorted, and a large department spans several tasks.  With
+    ``n`` each department goes to one of ``n`` parts: by Spark's ``hash``, or to
+    the fixed ``classic`` part that readers of older outputs expect.  Every part
+    file is written then, empty ones included.
 
     The writer orders rows itself: a ranking window whose rank is not
     written would be pruned away together with its sort.
     """
+    jobs = {"hash": sorts.sort_by_dept_age_secondary,
+            "classic": sorts.sort_by_dept_age_classic_layout}
+    if layout not in jobs:
+        raise ValueError("layout must be 'hash' or 'classic'")
     if n is None:
+        if layout != "hash":
+            raise ValueError("the classic layout needs a number of parts")
+        order = ["department_id", "age", *sorts.TIEBREAK]
         parsed = employees(spark, data_dir, "keep", sorts.DEPT_COLUMNS)
-        laid = (parsed.repartition("department_id")
-                      .sortWithinPartitions("department_id", "age", *sorts.TIEBREAK))
+        laid = parsed.repartitionByRange(*order).sortWithinPartitions(*order)
         return write_kv_text(laid, path, "department_id", "line", mode=mode)
-    laid = sorts.sort_by_dept_age_secondary(spark, data_dir, n=n)
+    laid = jobs[layout](spark, data_dir, n=n)
     return sorts.write_parts(spark, laid, path, "department_id", "line", n, mode=mode)
 
 

@@ -223,3 +223,43 @@ def test_late_restatement_does_not_override_newer_line(spark, make_data):
     restated = {r["employee_id"]: r["versions"]
                 for r in staff.staff_restatements(spark, data).collect()}
     assert restated == {1: 2, 2: 2}
+
+
+def _department_files(spark, folder, scratch, **options):
+    from landed_helpers import fresh_dir
+    from linework.plans.programs import write_sorted_by_department
+    written = write_sorted_by_department(spark, folder, fresh_dir(scratch, "by_dept"), **options)
+    return [[line.split("\t", 1) for line in part] for part in _parts(written)]
+
+
+def test_department_sort_in_fixed_parts(spark, make_data, scratch):
+    """|id * 127| mod n in 32-bit arithmetic, with a file for every part."""
+    lines = [f"{i},n{i},{60 - i},1,{dept}" for i, dept in enumerate(
+        [1, 2, 9, 1, 2, 33818641, -1, 1, 17])]
+    data = make_data(staff_lines=landed_rows("e.txt", lines))
+    for n in (2, 8):
+        parts = _department_files(spark, data, scratch, n=n, layout="classic")
+        assert len(parts) == n
+        for part, rows in enumerate(parts):
+            for dept, _ in rows:
+                product = (int(dept) * 127 + 2**31) % 2**32 - 2**31
+                assert abs(product) % n == part
+            keys = [(int(dept), int(line.split(",")[2])) for dept, line in rows]
+            assert keys == sorted(keys)
+        assert sorted(line for part in parts for _, line in part) == sorted(lines)
+    assert any(not part for part in parts)
+
+
+def test_large_department_spans_tasks_in_order(spark, make_data, scratch):
+    lines = [f"{i},n{i},{(i * 37) % 83},1,{7 if i % 3 else i % 5}" for i in range(3000)]
+    data = make_data(staff_lines=landed_rows("e.txt", lines))
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = _department_files(spark, data, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    rows = [row for part in parts for row in part]
+    keys = [(int(dept), int(line.split(",")[2])) for dept, line in rows]
+    assert keys == sorted(keys) and len(keys) == 3000
+    assert sum(any(dept == "7" for dept, _ in part) for part in parts) > 2
