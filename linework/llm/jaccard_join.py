@@ -5,8 +5,8 @@ between documents.  Unrelated documents all lie near distance 1 from any
 pivot, so pivots can't part a whole corpus.  Regions come first from slices: a
 set's shingles are dealt into more classes than two linked sets can have
 differences, so linked sets agree on a whole class, a slice.  Sets that share a
-slice may still differ by far; counts of their shingles in ``COUNTERS`` bins
-bound the difference from below and part most of these.  What holds together
+slice may still differ by far; counts of their shingles in bins, the more the larger
+the set, bound the difference from below and part most of these.  What holds together
 after that is a region.  Within a region pivots do the
 rest: documents within the link distance join the pivot's group, and the
 triangle inequality leaves only a window of documents to compare.  Regions too
@@ -32,8 +32,8 @@ from linework.operators.combine import fits_broadcast, lookup_join
 SIZE_STEP = 1.5
 #: Shingles of a region that one task joins, and of the pivots sent out at once.
 REGION_SHINGLES, PIVOT_SHINGLES = 4_000_000, 1_000_000
-#: Bins of a set's counts, and the members of a slice that are compared by them.
-#: A slice with more members is kept whole.
+#: Least bins of a set's counts, and the members of a slice that are compared by
+#: them.  A slice with more members is kept whole.
 COUNTERS, SLICE_MEMBERS = 256, 20_000
 _BITS = 53
 
@@ -102,6 +102,24 @@ def slice_keys(shingles: np.ndarray, counts: np.ndarray,
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def bin_counts(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Each set's shingles counted in bins: a power of two, a quarter of the set or
+    more.  With fewer bins, unrelated large sets would all look alike."""
+    sizes = np.maximum(COUNTERS, 1 << np.ceil(np.log2(np.maximum(counts, 4) / 4)).astype(np.int64))
+    ends = np.cumsum(sizes)
+    place = (mix(shingles) & np.repeat(sizes - 1, counts).astype(np.uint64)).astype(np.int64)
+    bins = np.bincount(place + np.repeat(ends - sizes, counts), minlength=int(sizes.sum()))
+    bins = np.minimum(bins, 255).astype(np.uint8)
+    return [bins[end - size:end].tobytes() for end, size in zip(ends, sizes)]
+
+
+def _same_bins(rows: list[bytes]) -> np.ndarray:
+    """Counts of several sets in as many bins as the smallest has."""
+    width = min(map(len, rows))
+    return np.array([np.frombuffer(row, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int32)
+                     for row in rows])
+
+
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (a hash of the set), its counts and slice keys."""
 
@@ -109,16 +127,11 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in slices(batches):
             shingles, counts = shingle_sets(Texts(batch.column("text")), width)
             keys, owner = slice_keys(shingles, counts, percent)
-            bins = np.bincount(
-                np.repeat(np.arange(batch.num_rows), counts) * COUNTERS
-                + (mix(shingles) % np.uint64(COUNTERS)).astype(np.int64),
-                minlength=batch.num_rows * COUNTERS)
-            bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, COUNTERS)
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(set_names(shingles, counts)),
-                 pa.array([b.tobytes() for b in bins], pa.binary()),
+                 pa.array(bin_counts(shingles, counts), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                           pa.array(keys[order].view(np.int64)))],
                 names=["doc_id", "n_shingles", "node", "bins", "keys"])
@@ -156,7 +169,8 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
             first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             open_group = int(first[-1])
             if len(key) - open_group > SLICE_MEMBERS:
-                hub = (key[-1], table.column("node")[open_group].as_py())
+                if hub is None or hub[0] != key[-1]:  # else the slice goes on
+                    hub = (key[-1], table.column("node")[open_group].as_py())
                 open_group = len(key)
             yield _compare_slices(table.slice(0, open_group), hub, percent)
             rest = table.slice(open_group)
@@ -170,8 +184,7 @@ def _compare_slices(table: pa.Table, hub: tuple[int, int] | None,
                     percent: int) -> pa.RecordBatch:
     """Edges within each slice's members; all members of a large slice hang on its hub."""
     key, node, size = (table.column(c).to_numpy() for c in ("key", "node", "n"))
-    bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(
-        -1, COUNTERS)
+    counted = table.column("bins").to_pylist()
     bounds = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(
         key) else np.zeros(1, np.int64)
     links: list[tuple[int, int]] = []
@@ -180,13 +193,14 @@ def _compare_slices(table: pa.Table, hub: tuple[int, int] | None,
             links += [(hub[1], int(n)) for n in node[start:stop]]
             continue
         group = np.arange(start, stop)
+        bins = _same_bins(counted[start:stop])
         for pivot in range(start, stop - 1):
             other = start + np.flatnonzero(group != group[pivot - start])
             other = other[(size[other] * 100 >= size[pivot] * percent)
                           & (size[other] * percent <= size[pivot] * 100)]
             if not len(other):
                 continue
-            apart = np.abs(bins[other].astype(np.int16) - bins[pivot]).sum(1)
+            apart = np.abs(bins[other - start] - bins[pivot - start]).sum(1)
             near = other[apart <= _differences(np.minimum(size[other], size[pivot]), percent)]
             links += [(int(node[pivot]), int(node[n])) for n in near]
             group[np.isin(group, group[near - start])] = group[pivot - start]

@@ -229,3 +229,34 @@ def test_copies_of_a_document_do_not_hide_a_name(spark):
     docs = spark.createDataFrame(list(enumerate(rows + named + named[:1] * 20)),
                                  "doc_id long, text string").repartition(5)
     assert sanitise.disclosing_terms(docs) == ["zorblat"]
+
+
+def test_large_slice_stays_whole_over_batches(docs, texts, spark, monkeypatch):
+    """One slice with more members than are compared, read in many small batches."""
+    monkeypatch.setattr(jaccard_join, "SLICE_MEMBERS", 2)
+    rows = [(i, [7], i, 40, bytes(256)) for i in range(1, 60)]
+    sets = spark.createDataFrame(
+        rows, "doc_id long, keys array<long>, node long, n_shingles long, bins binary")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        edges = jaccard_join._possible_links(sets, 90)
+        regions = jaccard_join.connected_components(edges).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert {tuple(r) for r in regions} == {(i, 1) for i in range(1, 60)}
+
+
+def test_counts_part_unrelated_large_sets():
+    rng = np.random.default_rng(2)
+    sizes = np.array([30_000, 33_000, 29_000, 800])
+    sets = [np.sort(rng.integers(0, 1 << 53, n).astype(np.uint64)) for n in sizes]
+    sets.append(np.sort(np.concatenate([sets[0][:27_500], sets[1][:2_000]])))  # a near copy
+    counts = np.array([len(x) for x in sets])
+    bins = jaccard_join._same_bins(jaccard_join.bin_counts(np.concatenate(sets), counts)[:3])
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        assert np.abs(bins[a] - bins[b]).sum() > min(sizes[a], sizes[b]) * 20 // 80
+    every = jaccard_join.bin_counts(np.concatenate(sets), counts)
+    near = jaccard_join._same_bins([every[0], every[4]])
+    differences = len(np.setxor1d(sets[0], sets[4]))
+    assert np.abs(near[0] - near[1]).sum() <= differences
