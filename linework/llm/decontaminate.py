@@ -3,7 +3,7 @@
 An item may differ from the text by a number of edits, its error budget.  Cut
 into one piece more than that, at least one piece must occur unchanged, so
 exact piece hits find every candidate place.  Myers' bit-parallel edit
-distance then decides.
+distance then decides.  Items shorter than a piece are found as whole words.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ BLOCK_ITEMS = 20_000
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[IS_SPACE] = 32
+_LETTER = np.zeros(256, bool)
+_LETTER[48:58] = _LETTER[97:123] = _LETTER[128:] = True
 _FILTER_BITS = 22
 
 
@@ -79,6 +81,8 @@ class ItemPieces:
         self.hashes, self.owner, self.offset = hashes[order], owner[order], offset[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        self.short = [(i, item) for i, item in enumerate(self.items)
+                      if len(item) < PIECE and item.strip()]
 
     def candidates(self, texts: Texts) -> np.ndarray:
         """Distinct (text, item, start of the item) from exact piece hits."""
@@ -96,10 +100,34 @@ class ItemPieces:
         return np.unique(rows, axis=0)
 
 
+def _short_matches(texts: Texts, pieces: ItemPieces) -> list[tuple[int, int, int, int, int]]:
+    """Items under ``PIECE`` bytes where they stand between word ends, unchanged."""
+    found = []
+    if not pieces.short:
+        return found
+    running, by_size = texts.running_hash(), {}
+    for number, item in pieces.short:
+        by_size.setdefault(len(item), []).append(number)
+    letter = np.concatenate([[False], _LETTER[texts.data], [False]])
+    for size, numbers in by_size.items():
+        own = Texts.of_bytes(pa.array([pieces.items[i] for i in numbers], pa.binary()))
+        hashes = window_hashes(own.running_hash(), size)[own.bounds[:-1]]
+        windows = window_hashes(running, size)
+        for number, value in zip(numbers, hashes):
+            starts = np.flatnonzero(windows == value)
+            text = np.searchsorted(texts.bounds, starts, "right") - 1
+            low, high = texts.bounds[text], texts.bounds[text + 1]
+            whole = ((starts + size <= high) & ((starts == low) | ~letter[starts])
+                     & ((starts + size == high) | ~letter[starts + size + 1]))
+            found += [(int(t), number, int(a), int(a) + size, 0)
+                      for t, a in zip(text[whole], starts[whole])]
+    return found
+
+
 def _matches(texts: Texts, pieces: ItemPieces) -> list[tuple[int, int, int, int, int]]:
     """(text, item, start, end, distance) of every verified place, in characters."""
     texts.data = _FOLD[texts.data]
-    found = []
+    found = _short_matches(texts, pieces)
     covered = (-1, -1, -1)
     for text, item, start in pieces.candidates(texts).tolist():
         if (text, item) == covered[:2] and start < covered[2]:
@@ -135,9 +163,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case and the kind of white space don't count.  Returns ``doc_id``,
     ``item_id``, ``start``, ``end`` (characters, end exclusive) and
-    ``distance`` (edits, in bytes).  Null texts hold nothing.  Null items, and
-    items under ``PIECE`` bytes, which ordinary text holds by chance, are never
-    found.  A repeated row is searched, or found, once for each time it occurs.
+    ``distance`` (edits, in bytes).  Items under ``PIECE`` bytes are found where
+    they stand unchanged as whole words.  Null texts hold nothing; null and blank
+    items are never found.  A repeated row is searched, or found, once for each time it occurs.
     """
     spark = docs.sparkSession
     schema = "doc_id bigint, item_id bigint, start bigint, end bigint, distance int"
@@ -162,7 +190,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return rows.mapInArrow(find, schema)
 
     result, block = None, []
-    items = benchmark.where(F.octet_length("text") >= PIECE).select(
+    items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("bigint"), "text")
     for row in items.toLocalIterator():
         block.append((row[0], row[1]))
@@ -176,8 +204,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item; rows with a null id stay."""
-    return without_ids(docs, benchmark_matches(docs, benchmark))
+    """The documents that hold no test item; rows with a null id stay.
+
+    Items under ``PIECE`` bytes don't count here: ordinary text holds them by chance.
+    """
+    telling = benchmark.where(F.octet_length("text") >= PIECE)
+    return without_ids(docs, benchmark_matches(docs, telling))
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

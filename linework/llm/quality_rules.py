@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ MIN_WORDS = 50
 GUARD_CHARS, GUARD_WORDS = 200, 50
 #: Largest distance, 0 to 1, from the nearest language.
 MOST_CHAR_DISTANCE, MOST_WORD_DISTANCE = 0.3, 0.5
+#: A text of ``FOREIGN_WORDS`` words or more is in no known language if its distance
+#: reaches this share of the distance of a text without any common word.
+FOREIGN_WORDS, FOREIGN_SHARE = 100, 0.92
 
 # Character classes: lower case, upper case, digits, white space, sentence
 # marks, other ASCII marks, letters beyond ASCII (by first byte).
@@ -51,7 +55,8 @@ def language_references(docs: DataFrame, lang_col: str = "lang") -> dict[str, np
 
     Rows without a language are left out.  Word counts fall in ``WORD_BINS``
     bins, so what a task keeps and what reaches the driver is bounded; the
-    ``MOST_LANGUAGES`` languages with most text are kept.
+    ``MOST_LANGUAGES`` languages with most text are kept; texts in others aren't
+    judged by distance.
     """
     width = CLASSES + WORD_BINS
 
@@ -149,12 +154,21 @@ def judge_quality(docs: DataFrame, references: dict[str, np.ndarray] | None = No
     """Word statistics and verdict of every document.
 
     Needs ``doc_id`` and ``text``, and ``lang`` where no references are given.
-    A null or empty text has no words and fails.  Without any reference only
-    the base rules judge.  Returns one row for each input row.
+    A null or empty text has no words and fails.  Without any reference, or with a
+    ``lang`` that has none, only the base rules judge.  Returns one row for each
+    input row, repeated ones included.
     """
     if references is None:
         references = language_references(docs)
-    models = [(r[:CLASSES], _common(r), r[CLASSES:]) for r in references.values()]
+    models = []
+    for reference in references.values():
+        common, usual = _common(reference), reference[CLASSES:]
+        expected = np.zeros(COMMON_WORDS + 1)
+        expected[:len(common)] = usual[common]
+        expected[COMMON_WORDS] = usual.sum() - usual[common].sum()
+        no_common = np.eye(COMMON_WORDS + 1)[-1:]
+        models.append((reference[:CLASSES], common, expected, js_distance(no_common, expected)))
+    known = pa.array([None, *references], pa.string())
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -165,23 +179,23 @@ def judge_quality(docs: DataFrame, references: dict[str, np.ndarray] | None = No
             repeated = repeated_words(span_hashes(exact, starts, ends), counts)
             failed = (counts < MIN_WORDS) | (100 * repeated > 50 * counts)
             classes = class_histogram(texts)
-            chars, words = np.ones(texts.n), np.ones(texts.n)
+            chars, words, foreign = np.ones(texts.n), np.ones(texts.n), np.ones(texts.n)
             bins = (span_hashes(texts.running_hash(fold=True), starts, ends)
                     % np.uint64(WORD_BINS)).astype(np.int64)
             owner = np.repeat(np.arange(texts.n), counts)
-            for reference, common, usual in models:
+            for reference, common, expected, alien in models:
                 chars = np.minimum(chars, js_distance(classes, reference))
                 slot = np.full(WORD_BINS, COMMON_WORDS)
                 slot[common] = np.arange(len(common))
                 found = np.bincount(owner * (COMMON_WORDS + 1) + slot[bins],
                                     minlength=texts.n * (COMMON_WORDS + 1))
-                rest = usual.sum() - usual[common].sum()
-                expected = np.zeros(COMMON_WORDS + 1)
-                expected[:len(common)], expected[COMMON_WORDS] = usual[common], rest
-                words = np.minimum(words, js_distance(
-                    found.reshape(texts.n, COMMON_WORDS + 1), expected))
+                distance = js_distance(found.reshape(texts.n, COMMON_WORDS + 1), expected)
+                words = np.minimum(words, distance)
+                foreign = np.minimum(foreign, distance / np.maximum(alien, 1e-9))
             judged = (classes.sum(axis=1) >= GUARD_CHARS) & (counts >= GUARD_WORDS)
-            odd = judged & ((chars > MOST_CHAR_DISTANCE) | (words > MOST_WORD_DISTANCE))
+            judged &= pc.is_in(batch.column("lang"), known).to_numpy(zero_copy_only=False)
+            odd = judged & ((chars > MOST_CHAR_DISTANCE) | (words > MOST_WORD_DISTANCE)
+                            | ((counts >= FOREIGN_WORDS) & (foreign > FOREIGN_SHARE)))
             odd &= bool(models)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, (
@@ -192,7 +206,9 @@ def judge_quality(docs: DataFrame, references: dict[str, np.ndarray] | None = No
                        "n_repeat_words", "base_failed", "kept", "char_distance",
                        "word_distance"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+                       lang.cast("string").alias("lang")).mapInArrow(
         judge, "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
                "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, "
                "char_distance double, word_distance double")

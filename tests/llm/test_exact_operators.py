@@ -260,3 +260,67 @@ def test_counts_part_unrelated_large_sets():
     near = jaccard_join._same_bins([every[0], every[4]])
     differences = len(np.setxor1d(sets[0], sets[4]))
     assert np.abs(near[0] - near[1]).sum() <= differences
+
+
+def plain_distance(item, text):
+    """Least number of edits between ``item`` and any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (char != other), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_benchmark_items_against_plain_edit_distance(spark):
+    rnd = random.Random(6)
+    words = ["blue", "harbour", "ninety", "of", "stone", "quartz", "wind", "é"]
+    items = [(i, " ".join(rnd.choices(words, k=rnd.randrange(4, 14)))) for i in range(12)]
+    items += [(20, "42"), (21, "Yes"), (22, None), (23, " "), (24, "of é")]
+    texts = [None, "", "yes, 42.", "yesterday 420 142 x42", "so: 42", "kind of é", "of éé"]
+    for _ in range(150):
+        text = list(rnd.choice(items[:12])[1])
+        for _ in range(rnd.randrange(9)):
+            at = rnd.randrange(len(text))
+            text[at:at + rnd.randrange(2)] = rnd.choice(["", "x", "Q"])
+        texts.append("some words " + "".join(text) + " and more")
+    docs = spark.createDataFrame(list(enumerate(texts + texts[2:5])), "doc_id long, text string")
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in
+           decontaminate.benchmark_matches(docs, tests).collect()}
+    want = set()
+    for i, text in enumerate(texts + texts[2:5]):
+        given = lower(text).encode().decode("latin-1")
+        for number, item in items:
+            wanted = lower(item).encode().decode("latin-1")
+            if len(wanted) >= decontaminate.PIECE:
+                held = plain_distance(wanted, given) <= len(wanted) // decontaminate.PIECE - 1
+            else:
+                held = bool(wanted.strip()) and re.search(
+                    rf"(?<![a-z0-9\x80-\xff]){re.escape(wanted)}(?![a-z0-9\x80-\xff])", given)
+            if held:
+                want.add((i, number))
+    assert got == want and len(want) > 80
+    kept = {r["doc_id"] for r in decontaminate.without_benchmark(docs, tests).collect()}
+    assert kept == set(range(len(texts) + 3)) - {i for i, number in want if number < 12}
+
+
+def test_long_text_of_unknown_words_fails(spark):
+    """Ordinary letters and lengths, but none of the language's common words."""
+    rnd = random.Random(12)
+    usual = [f"{a}{b}" for a in ("ta", "mo", "li", "ser") for b in ("n", "ra", "do", "vi", "k")]
+    odd = [f"{a}{b}{c}" for a in "bdfgh" for b in ("aro", "eli", "umi") for c in "nrstl"]
+
+    def text(words, n):
+        return " ".join(rnd.choices(words, k=n)) + "."
+
+    rows = [(i, text(usual, rnd.randrange(100, 500)), "xx") for i in range(200)]
+    rows += [(900, text(odd, 400), "xx"), (901, text(odd, 400), None), (902, text(odd, 60), "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    references = quality_rules.language_references(docs.where("doc_id < 900"))
+    kept = {r["doc_id"] for r in quality_rules.judge_quality(docs, references).collect()
+            if r["kept"]}
+    assert kept >= set(range(200)) and not kept & {900, 901}
+    unknown = docs.withColumn("lang", F.lit("yy"))
+    assert all(r["kept"] or r["base_failed"]
+               for r in quality_rules.judge_quality(unknown, references).collect())
