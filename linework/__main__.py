@@ -12,10 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from linework.plans import (departments, exports, history, joins, scheduled, sorts, staff,
-                            vocabulary, words)
+from linework.plans import (departments, exports, history, joins, release, scheduled, sorts,
+                            staff, vocabulary, words)
 
-MODULES = (staff, departments, history, words, vocabulary, joins, sorts, exports, scheduled)
+MODULES = (staff, departments, history, release, words, vocabulary, joins, sorts, exports,
+           scheduled)
 
 
 def jobs() -> dict:
