@@ -90,6 +90,16 @@ def test_repeats_are_removed(docs, texts):
     got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
            for r in repeats.remove_repeats(docs).collect()}
     assert got == want
+    assert not docs.sparkSession.sql("SHOW TABLES LIKE 'suffixes_*'").count()
+
+
+def test_ranges_are_merged_within_their_owner():
+    owner, start, stop = (np.array(c) for c in zip(
+        (1, 5, 9), (0, 0, 4), (0, 2, 3), (0, 4, 6), (0, 8, 9), (1, 0, 2), (1, 9, 12)))
+    got = list(zip(*(c.tolist() for c in repeats.merged_ranges(owner, start, stop))))
+    assert got == [(0, 0, 6), (0, 8, 9), (1, 0, 2), (1, 5, 12)]
+    none = np.zeros(0, np.int64)
+    assert [len(c) for c in repeats.merged_ranges(none, none, none)] == [0, 0, 0]
 
 
 def test_token_files_round_trip(docs, texts):
