@@ -87,6 +87,7 @@ class SuffixLevels:
             self._write(both.select("head", (F.coalesce("repeats", F.lit(False))
                                              | F.coalesce("again", F.lit(False)))
                                     .alias("repeats")), 2 * size)
+            self._drop(left, right)
 
         def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -111,8 +112,12 @@ class SuffixLevels:
 
     def drop(self) -> None:
         """Remove the levels, which only this index has written and read."""
-        while self.levels:
-            self.spark.sql(f"DROP TABLE {self.levels.pop()[1]}")
+        self._drop(*(name for _, name in self.levels))
+        self.levels = []
+
+    def _drop(self, *names: str) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE {name}")
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
