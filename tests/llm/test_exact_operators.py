@@ -1,6 +1,7 @@
 """Operators with an exact answer, against plain Python on small made-up texts."""
 
 import collections
+import itertools
 import random
 import re
 import zlib
@@ -162,6 +163,31 @@ def test_word_model_scores(docs, texts, monkeypatch):
         assert row["base_score"] == pytest.approx(base) and -1e9 < row["score"] < 0
 
 
+def test_chances_of_all_next_words_add_up_to_one():
+    # Three subwords and an end (3); a word is any sequence of the subwords.
+    chance = np.log10([0.2, 0.2, 0.1, 0.5])
+    training = {(0,): 5, (0, 1): 3, (1,): 4, (2, 0, 0): 1, (3,): 6}
+    subwords, first, last = np.zeros((3, 4))
+    for word, n in training.items():
+        np.add.at(subwords, list(word), n)
+        first[word[0]] += n
+        last[word[-1]] += n
+    words = [(3,), *(w for k in range(1, 10) for w in itertools.product(range(3), repeat=k))]
+    ids = np.concatenate(words)
+    seen = np.array([training.get(w, 0) for w in words])
+    found, _, _ = lm_scoring._word_chances(
+        chance[ids], ids, np.array([len(w) for w in words]), seen, first,
+        lm_scoring._ending(subwords, last, 3), sum(training.values()))
+    assert 0.95 < (10 ** found).sum() <= 1 + 1e-9
+
+
+def test_white_space_between_subwords_changes_the_score(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FIRST_STEPS", 20)
+    docs = spark.createDataFrame([(1, "a.b c"), (2, "a . b c")], "doc_id long, text string")
+    scores = [r["score"] for r in lm_scoring.score_documents(docs).collect()]
+    assert scores[0] != pytest.approx(scores[1])
+
+
 def test_every_subword_is_trained_on_once():
     rng = np.random.default_rng(3)
     counts = np.array([1, 500, 32, 33, 2000])
