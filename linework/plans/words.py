@@ -18,8 +18,13 @@ from linework.operators.topk import top_k
 from linework.plans.inputs import DISTINCT_TEXT_LINES_SQL, TEXT, lines
 from linework.session import default_parts, shared_dir
 from linework.sources.kv_text import write_kv_text
+from linework.sources.landed import distinct_lines, read_landed
 from linework.sources.text_files import read_lines
 
+# Text that one task counts by file, and the length from which a file is spread
+# over several tasks.
+PART_BYTES = LONG_FILE = 8 << 20
+
 
 def _text(spark: SparkSession, data_dir: str,
           columns: tuple[str, ...] = ("source_file", "byte_offset", "line")) -> DataFrame:
@@ -43,9 +48,26 @@ def count_words_in_folder(spark: SparkSession, input_path: str, output_path: str
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word in every file.
 
-    Grouping on (file, word) spreads even the largest file over all tasks.
+    The lines of a file meet in one task, so its counts are complete there and
+    move no further.  Files of ``LONG_FILE`` bytes or more are spread over all
+    tasks line by line, and their counts are added up.  The number of tasks
+    follows the size of the text, so that each holds a bounded part of it.
     """
-    return count_words(_text(spark, data_dir), by=("source_file",))
+    text = read_landed(spark, data_dir, TEXT).select("source_file", "byte_offset", "line")
+    parts = text_parts(spark, data_dir)
+    long = F.broadcast(text.where(F.col("byte_offset") >= LONG_FILE)
+                       .select("source_file").distinct())
+    whole = text.join(long, "source_file", "left_anti").repartition(parts, "source_file")
+    spread = text.join(long, "source_file", "left_semi").repartition(
+        parts, "source_file", "byte_offset")
+    return count_words(distinct_lines(whole), by=("source_file",)).unionByName(
+        count_words(distinct_lines(spread), by=("source_file",)))
+
+
+def text_parts(spark: SparkSession, data_dir: str) -> int:
+    """Tasks for a job over all text lines, each with ``PART_BYTES`` of text or so."""
+    size = read_landed(spark, data_dir, TEXT).agg(F.sum(F.octet_length("line"))).first()[0]
+    return 1 + (size or 0) // PART_BYTES
 
 
 def distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

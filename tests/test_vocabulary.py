@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from linework.plans import vocabulary
+from linework.plans import vocabulary, words
 from linework.sources.landed import read_landed
 from landed_helpers import DATA_ROOT, landed_rows
 
@@ -54,6 +54,17 @@ def test_word_weights(spark, texts):
         assert (r["weight"] == 0) == (r["file_count"] == 2)  # the third file has no word
 
 
+def test_tasks_of_counts_by_file_follow_the_text(spark, texts, monkeypatch):
+    folder, rows = texts
+    monkeypatch.setattr(words, "PART_BYTES", 4)
+    monkeypatch.setattr(words, "LONG_FILE", 8)
+    counts = Counter((r[0], w) for r in rows for w in words_of(r[2]))
+    got = words.word_count_by_file(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted((f, w, n) for (f, w), n in counts.items())
+    parts = words.text_parts(spark, folder)
+    assert parts > 10 and got.rdd.getNumPartitions() >= parts
+
+
 def test_rising_words(spark, texts):
     rows = vocabulary.rising_words_by_month(spark, texts[0]).collect()
     assert {r["month"] for r in rows} == {dt.date(2026, 2, 1)}  # April follows an empty month
