@@ -161,8 +161,13 @@ def repeated_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per word: all occurrences, number of files and the sorted file list."""
-    per_file = word_count_by_file(spark, data_dir)
+    """Per word: all occurrences, number of files and the sorted file list.
+
+    As file lists don't shrink in map tasks, the counts are dealt by word first,
+    over as many tasks as the text asks for.
+    """
+    per_file = word_count_by_file(spark, data_dir).repartition(
+        text_parts(spark, data_dir), "word")
     return per_file.groupBy("word").agg(
         F.sum("word_count").alias("word_count"),
         F.count(F.lit(1)).alias("file_count"),

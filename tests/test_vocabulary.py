@@ -63,6 +63,10 @@ def test_tasks_of_counts_by_file_follow_the_text(spark, texts, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted((f, w, n) for (f, w), n in counts.items())
     parts = words.text_parts(spark, folder)
     assert parts > 10 and got.rdd.getNumPartitions() >= parts
+    index = words.word_file_index(spark, folder)
+    assert index.rdd.getNumPartitions() == parts
+    assert {r["word"]: r["files"] for r in index.collect()} == {
+        word: sorted(f for f, w in counts if w == word) for _, word in counts}
 
 
 def test_rising_words(spark, texts):
