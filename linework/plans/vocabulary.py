@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.functions.tokens import tokens
+from linework.functions.tokens import TOKEN_PATTERN, tokens
+from linework.operators.combine import lookup_join
 from linework.operators.text import tokenize, word_count as count_words
 from linework.operators.topk import top_k_per_group
 from linework.plans.inputs import DISTINCT_TEXT_LINES_SQL, TEXT, lines
 from linework.plans.words import TEXT_TOKENS_SQL, WORD_COUNT_BY_FILE_SQL, word_count_by_file
 from linework.session import scratch_path
+from linework.sources.landed import read_landed
 
 # Registers of a daily sketch, as a power of two: a standard error of about 0.3%.
 SKETCH_BITS = 17
@@ -38,15 +40,17 @@ def next_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_weights_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each word sets its file apart: count * ln(files / files with it).
 
-    A word that most files contain is joined with its file count by a merge join,
-    which adaptive execution splits over tasks.
+    The counts stay where they were made: the vocabulary with its file counts is
+    stored and sent to every task if its measured size allows it.
     """
     counts = word_count_by_file(spark, data_dir)
-    per_word = counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_count"))
-    files = counts.groupBy("source_file").agg(F.lit(1).alias("_one")).agg(
-        F.count(F.lit(1)).alias("_files"))
+    path = scratch_path(spark, "word_files")
+    counts.groupBy("word").agg(F.count(F.lit(1)).alias("file_count")).write.parquet(path)
+    files = (read_landed(spark, data_dir, TEXT).where(F.col("line").rlike(TOKEN_PATTERN))
+             .agg(F.countDistinct("source_file").alias("_files")))
     weight = F.col("word_count") * F.log(F.col("_files") / F.col("file_count"))
-    return counts.join(per_word.hint("merge"), "word").crossJoin(F.broadcast(files)).select(
+    return lookup_join(counts, spark.read.parquet(path), "word", "inner").crossJoin(
+        F.broadcast(files)).select(
         "source_file", "word", "word_count", "file_count", weight.alias("weight"))
 
 

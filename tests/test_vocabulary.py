@@ -69,6 +69,11 @@ def test_tasks_of_counts_by_file_follow_the_text(spark, texts, monkeypatch):
         word: sorted(f for f, w in counts if w == word) for _, word in counts}
 
 
+def test_word_weights_move_no_counts(spark, texts):
+    plan = vocabulary.word_weights_by_file(spark, texts[0])._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in plan
+
+
 def test_rising_words(spark, texts):
     rows = vocabulary.rising_words_by_month(spark, texts[0]).collect()
     assert {r["month"] for r in rows} == {dt.date(2026, 2, 1)}  # April follows an empty month
