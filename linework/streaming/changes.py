@@ -1,18 +1,17 @@
-"""A feed of changes to the current employee table, with custom keyed state.
+"""A feed of changes to the current employee table.
 
-The state of an employee holds those of their lines that were the latest when they
-landed.  That is enough to place any further line, so the feed depends only on which
-lines there are, not on how files fall into batches.  A file presented out of landing
-order restates the few rows that it alters.
+The state of an employee holds their lines and when each was taken.  That is enough
+to place any further line, so the feed depends only on which lines there are, not on
+how files fall into batches.  A file presented out of landing order restates the few
+rows that it alters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from linework.sources.records import parse_employees
 from linework.streaming.jobs import start_stream
@@ -20,18 +19,15 @@ from linework.streaming.landing import changelog_writer, read_changelog
 
 VALUES = ("employee_name", "age", "salary", "department_id")
 OLD_VALUES = ("old_name", "old_age", "old_salary", "old_department_id")
-_VALUE_TYPES = "employee_name string, age int, salary int, department_id int"
-_LINE_TYPES = ("landed_at timestamp_ntz, file_time timestamp_ntz, source_file string, "
-               f"byte_offset bigint, {_VALUE_TYPES}")
-_FEED_TYPES = (f"employee_id int, landed_at timestamp_ntz, {_VALUE_TYPES}, old_name string, "
-               "old_age int, old_salary int, old_department_id int, changed boolean")
-_FeedRow = Row("employee_id", "landed_at", *VALUES, *OLD_VALUES, "changed")
+# The latest line of an employee is the greatest in this order.
+LINE_ORDER = ("file_time", "landed_at", "source_file", "byte_offset")
 
 
 def leading_lines(lines: Iterable[tuple]) -> list[tuple]:
     """Lines that were the latest when they landed, at most one per landing time.
 
-    Lines are tuples in the order of ``_LINE_TYPES``.
+    Lines are tuples of landing time, file time, source file, offset and values.
+    Together with :func:`changes` this gives the feed of one employee in memory.
     """
     leading = []
     for line in sorted(lines, key=lambda x: x[:4]):
@@ -53,26 +49,30 @@ def changes(leading: list[tuple]) -> dict:
     return found
 
 
-class ChangeFeed(StatefulProcessor):
-    """Emits new and altered feed rows; ``changed`` is false for rows that lapse."""
+def altered_rows(lines: DataFrame) -> DataFrame:
+    """New and altered feed rows of employees with new lines.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lines = handle.getListState("leading_lines", _LINE_TYPES)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = [tuple(line) for line in self.lines.get()]
-        leading = leading_lines([*known, *(tuple(row)[1:] for row in rows)])
-        if leading == known:
-            return
-        self.lines.put(leading)
-        old, new = changes(known), changes(leading)
-        nothing = (None,) * len(VALUES + OLD_VALUES)
-        for landed_at in sorted(old.keys() | new.keys()):
-            if old.get(landed_at) != new.get(landed_at):
-                yield _FeedRow(key[0], landed_at, *new.get(landed_at, nothing), landed_at in new)
-
-    def close(self) -> None:
-        pass
+    ``lines`` has a row for each of these employees: all their lines so far, of which
+    the newest by ``taken`` came with this batch.  ``changed`` is false for rows that lapse.
+    """
+    each = lines.select("employee_id", F.array_max("lines.taken").alias("now"),
+                        F.explode("lines").alias("line")).select("employee_id", "now", "line.*")
+    line = F.struct(*LINE_ORDER, F.struct(*VALUES).alias("values"))
+    # Lines that landed together share a frame, so only the first of them can show a change.
+    landed = Window.partitionBy("employee_id").orderBy("landed_at")
+    tops = each.select("employee_id", "landed_at", F.max(line).over(landed)["values"].alias("new"),
+                       F.max(F.when(F.col("taken") < F.col("now"), line)).over(landed)["values"]
+                       .alias("known"))
+    rows = tops.select("*", F.lag("new").over(landed).alias("new_before"),
+                       F.lag("known").over(landed).alias("known_before"))
+    for name in ("new", "known"):
+        value, before = F.col(name), F.col(f"{name}_before")
+        rows = rows.withColumn(f"{name}_row", F.when(
+            ~value.eqNullSafe(before), F.struct(value.alias("now"), before.alias("old"))))
+    return rows.where(~F.col("new_row").eqNullSafe(F.col("known_row"))).select(
+        "employee_id", "landed_at", *[F.col(f"new_row.now.{c}").alias(c) for c in VALUES],
+        *[F.col(f"new_row.old.{c}").alias(old) for c, old in zip(VALUES, OLD_VALUES)],
+        F.col("new_row").isNotNull().alias("changed"))
 
 
 def start_staff_changes(lines: DataFrame, table: str, checkpoint: str, trigger_once: bool = True,
@@ -83,11 +83,13 @@ def start_staff_changes(lines: DataFrame, table: str, checkpoint: str, trigger_o
     """
     valid = parse_employees(lines, on_error="drop", keep=(
         "source_file", "byte_offset", "file_time", "landed_at"))
-    feed = (valid.select("employee_id", "landed_at", "file_time", "source_file", "byte_offset",
-                         *VALUES)
-            .groupBy("employee_id")
-            .transformWithState(ChangeFeed(), _FEED_TYPES, "Update", "None"))
-    return start_stream(feed, checkpoint, "update", trigger_once, batch_fn=changelog_writer(table),
+    # The time is that of the batch, also if a stopped batch is done again.
+    taken = valid.withColumn("taken", F.current_timestamp())
+    known = taken.groupBy("employee_id").agg(
+        F.collect_set(F.struct(*LINE_ORDER, *VALUES, "taken")).alias("lines"))
+    write = changelog_writer(table)
+    return start_stream(known, checkpoint, "update", trigger_once,
+                        batch_fn=lambda batch, number: write(altered_rows(batch), number),
                         state_partitions=state_partitions)
 
 

@@ -60,6 +60,25 @@ def test_changes_in_any_order_of_arrival(seed):
     assert got == want
 
 
+def test_altered_rows_are_what_new_lines_alter(spark):
+    rnd = random.Random(1)
+    people, want = [], set()
+    for person in range(20):
+        rows = {(hour(rnd.randrange(6)), hour(rnd.randrange(8)), f"f{i}", i, rnd.choice("ab"),
+                 1, 1, 1, hour(rnd.randrange(2))) for i in range(8)}
+        rows.add((hour(9), hour(9), "g", 9, "c", 1, 1, 1, hour(1)))
+        people.append((person, list(rows)))
+        old, new = (changes.changes(changes.leading_lines(
+            (r[1], r[0], *r[2:8]) for r in rows if r[8] <= hour(taken))) for taken in (0, 1))
+        want |= {(person, at, *new.get(at, (None,) * 8), at in new)
+                 for at in old.keys() | new.keys() if old.get(at) != new.get(at)}
+    lines = spark.createDataFrame(people, """employee_id int, lines array<struct<
+        file_time: timestamp_ntz, landed_at: timestamp_ntz, source_file: string,
+        byte_offset: bigint, employee_name: string, age: int, salary: int, department_id: int,
+        taken: timestamp_ntz>>""")
+    assert set(map(tuple, changes.altered_rows(lines).collect())) == want
+
+
 def test_change_feed_does_not_depend_on_batches_or_restarts(spark, scratch):
     files = files_of(spark, "staff_lines")
     results = []
