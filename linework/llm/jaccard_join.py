@@ -34,7 +34,9 @@ SIZE_STEP = 1.5
 REGION_SHINGLES, PIVOT_SHINGLES = 4_000_000, 1_000_000
 #: Least bins of a set's counts, and the members of a slice that are compared by
 #: them.  A slice with more members is kept whole.
-COUNTERS, SLICE_MEMBERS = 256, 20_000
+COUNTERS, SLICE_MEMBERS = 256, 60_000
+#: Members of a slice that meet in one matrix product.
+PIVOT_ROWS, OTHER_ROWS = 512, 2048
 _BITS = 53
 
 
@@ -180,6 +182,48 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     return members.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _levels(bins: np.ndarray, steps: Iterable[int]) -> np.ndarray:
+    """Whether each count reaches each step, side by side, as 0 and 1."""
+    return np.concatenate([bins >= step for step in steps], 1).astype(np.float32)
+
+
+def near_sets(bins: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect all sets whose sizes and counts allow a link.
+
+    Two counts differ by at least the number of steps that only one of them reaches.
+    Matrix products add this up for many pairs at once, and few pairs are left to
+    compare by all their counts.
+    """
+    order = np.argsort(sizes, kind="stable")
+    bins, sizes = bins[order], sizes[order]
+    reach = np.searchsorted(sizes * percent, sizes * 100, "right")
+    middle = max(2, round(float(sizes.mean()) / bins.shape[1]))
+    steps = range(middle - 1, middle + 3)
+    group, links = np.arange(len(sizes)), []
+    for first in range(0, len(sizes) - 1, PIVOT_ROWS):
+        last = min(first + PIVOT_ROWS, len(sizes))
+        pivots = _levels(bins[first:last], steps)
+        held, most = pivots.sum(1), _differences(sizes[first:last], percent)
+        for begin in range(first, int(reach[last - 1]), OTHER_ROWS):
+            end = min(begin + OTHER_ROWS, int(reach[last - 1]))
+            others = pivots if (begin, end) == (first, last) else _levels(bins[begin:end], steps)
+            apart = pivots @ others.T
+            apart *= -2
+            apart += others.sum(1)
+            near = apart <= (most - held)[:, None]
+            near &= np.arange(begin, end) > np.arange(first, last)[:, None]
+            for row in np.flatnonzero(near.any(1)).tolist():
+                pivot = first + row
+                other = begin + np.flatnonzero(near[row])
+                other = other[(group[other] != group[pivot]) & (other < reach[pivot])]
+                if len(other):
+                    other = other[np.abs(bins[other] - bins[pivot]).sum(1) <= most[row]]
+                if len(other):
+                    links += [(int(order[pivot]), int(order[n])) for n in other]
+                    group[np.isin(group, group[other])] = group[pivot]
+    return links
+
+
 def _compare_slices(table: pa.Table, hub: tuple[int, int] | None,
                     percent: int) -> pa.RecordBatch:
     """Edges within each slice's members; all members of a large slice hang on its hub."""
@@ -192,18 +236,9 @@ def _compare_slices(table: pa.Table, hub: tuple[int, int] | None,
         if hub is not None and key[start] == hub[0]:
             links += [(hub[1], int(n)) for n in node[start:stop]]
             continue
-        group = np.arange(start, stop)
-        bins = _same_bins(counted[start:stop])
-        for pivot in range(start, stop - 1):
-            other = start + np.flatnonzero(group != group[pivot - start])
-            other = other[(size[other] * 100 >= size[pivot] * percent)
-                          & (size[other] * percent <= size[pivot] * 100)]
-            if not len(other):
-                continue
-            apart = np.abs(bins[other - start] - bins[pivot - start]).sum(1)
-            near = other[apart <= _differences(np.minimum(size[other], size[pivot]), percent)]
-            links += [(int(node[pivot]), int(node[n])) for n in near]
-            group[np.isin(group, group[near - start])] = group[pivot - start]
+        own = node[start:stop]
+        links += [(int(own[i]), int(own[j])) for i, j in near_sets(
+            _same_bins(counted[start:stop]), size[start:stop], percent)]
     a, b = zip(*links) if links else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                       names=["a", "b"])

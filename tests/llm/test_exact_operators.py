@@ -360,3 +360,24 @@ def test_long_text_of_unknown_words_fails(spark):
     unknown = docs.withColumn("lang", F.lit("yy"))
     assert all(r["kept"] or r["base_failed"]
                for r in quality_rules.judge_quality(unknown, references).collect())
+
+
+def test_near_sets_joins_what_a_plain_comparison_joins(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PIVOT_ROWS", 7)
+    monkeypatch.setattr(jaccard_join, "OTHER_ROWS", 11)
+    rng = np.random.default_rng(3)
+    kinds = rng.integers(0, 9, (12, 32)).astype(np.int32)  # made-up counts with few differences
+    bins = kinds[rng.integers(0, 12, 90)] + (rng.random((90, 32)) < 0.3)
+    sizes = bins.sum(1)
+
+    def groups(links):
+        group = list(range(90))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i in range(90) if group[i] == g) for g in group}
+
+    plain = [(a, b) for a in range(90) for b in range(a)
+             if 100 * min(sizes[a], sizes[b]) >= 90 * max(sizes[a], sizes[b])
+             and abs(bins[a] - bins[b]).sum() <= min(sizes[a], sizes[b]) * 10 // 90]
+    assert 1 < len(groups(plain)) < 90
+    assert groups(jaccard_join.near_sets(bins, sizes, 90)) == groups(plain)
