@@ -31,7 +31,7 @@ COVERED = 80
 #: counts sharper, so fewer rare phrases get through to the second pass.
 SLACK = 2
 #: Phrases summed up before they leave a task, and bytes of text a partition.
-BLOCK, PARTITION_BYTES, LEAST_PARTITIONS = 1 << 21, 1 << 26, 64
+BLOCK, PARTITION_BYTES, LEAST_PARTITIONS = 1 << 20, 1 << 23, 128
 #: Bytes of text that a task works on at a time.
 SLICE = 1 << 20
 #: The filter of survivors has so many bits at most; a fuller one lets more rare
