@@ -122,35 +122,55 @@ def _same_bins(rows: list[bytes]) -> np.ndarray:
                      for row in rows])
 
 
-def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set), its counts and slice keys."""
+def _signatures(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set) and its counts in bins."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            shingles, counts = shingle_sets(Texts(batch.column("text")), width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts), pa.array(set_names(shingles, counts)),
+                 pa.array(bin_counts(shingles, counts), pa.binary())],
+                names=["doc_id", "n_shingles", "node", "bins"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        sign, "doc_id bigint, n_shingles bigint, node bigint, bins binary")
+
+
+def _slices_of_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``node`` and the slice keys of every document's set.
+
+    The keys can take more room than the texts, so they are worked out where they are
+    dealt out instead of being stored with the signatures.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, counts = shingle_sets(Texts(batch.column("text")), width)
             keys, owner = slice_keys(shingles, counts, percent)
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(set_names(shingles, counts)),
-                 pa.array(bin_counts(shingles, counts), pa.binary()),
+                [batch.column("doc_id"), pa.array(set_names(shingles, counts)),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                           pa.array(keys[order].view(np.int64)))],
-                names=["doc_id", "n_shingles", "node", "bins", "keys"])
+                names=["doc_id", "node", "keys"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, node bigint, bins binary, "
-              "keys array<bigint>")
+        cut, "doc_id bigint, node bigint, keys array<bigint>")
 
 
-def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+def _possible_links(sets: DataFrame, percent: int, cut: DataFrame | None = None) -> DataFrame:
     """Edges that connect all sets which share a slice and may link by their counts.
 
-    ``sets`` has one row for each ``node``.
+    ``sets`` has one row for each ``node``.  The slice keys are read from ``cut``, where
+    rows may repeat, or else from ``sets``.
     """
     # Most slices belong to one set: all keys are shuffled once, and only shared ones go on.
     same = Window.partitionBy("key")
-    shared = saved(sets.select("node", F.explode("keys").alias("key"))
+    shared = saved((cut or sets).select("node", F.explode("keys").alias("key"))
+                   .withColumn("before", F.lag("node").over(same.orderBy("node")))
+                   .where("before is null or before != node")
                    .select("key", "node", F.count("*").over(same).alias("held"),
                            F.bit_xor(F.xxhash64("node")).over(same).alias("members"))
                    .where("held > 1").drop("held"))
@@ -379,15 +399,17 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     fewer words is one shingle; null, empty and blank texts have none and link
     with nothing.  Repeated rows are returned as often as they occur.
     """
-    signed = saved(_signatures(docs, width, percent)
+    signed = saved(_signatures(docs, width)
                    .withColumn("row", F.monotonically_increasing_id()))
     # One document stands for all with the same set.
     sets = saved(signed.groupBy("node").agg(
         F.min("doc_id").alias("of"), F.max("n_shingles").alias("n"), F.count("*").alias("held"),
         F.min("row").alias("first")))
-    copied = sets.where("held > 1").select("node", "first")
+    copied = sets.where("held > 1").select("node", "first", "of")
     distinct = lookup_join(signed, copied, "node").where("first is null or row = first")
-    regions = connected_components(_possible_links(distinct, percent)).withColumnRenamed(
+    keys = lookup_join(_slices_of_sets(docs, width, percent), copied, "node").where(
+        "first is null or doc_id <=> of")
+    regions = connected_components(_possible_links(distinct, percent, keys)).withColumnRenamed(
         "component", "region")
     chosen = saved(sets.join(regions, "node"))
     wanted = F.broadcast(chosen) if fits_broadcast(chosen) else chosen

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import pathlib
 import random
 import re
 import zlib
@@ -283,6 +284,25 @@ def test_large_slice_stays_whole_over_batches(docs, texts, spark, monkeypatch):
     assert {tuple(r) for r in regions} == {(i, 1) for i in range(1, 60)}
 
 
+def test_similar_documents_store_less_than_the_texts(spark):
+    rnd = random.Random(8)
+    words = [f"word{i}" for i in range(5000)]
+    rows = [(i, " ".join(rnd.choices(words, k=600))) for i in range(200)]
+    rows += [(200, rows[0][1] + " end"), (201, rows[1][1]), (201, rows[1][1])]
+
+    def stored():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(f.stat().st_size for f in pathlib.Path(folder).rglob("*") if f.is_file())
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    jaccard_join.saved(docs.limit(1))  # so that the folder is there
+    before = stored()
+    got = jaccard_join.similar_documents(docs, width=5, percent=80).collect()
+    assert stored() - before < 0.3 * sum(len(text) for _, text in rows)
+    assert {(r["doc_id"], r["component_id"]) for r in got if r["doc_id"] != r["component_id"]
+            } == {(200, 0), (201, 1)} and len(got) == len(rows)
+
+
 def test_counts_part_unrelated_large_sets():
     rng = np.random.default_rng(2)
     sizes = np.array([30_000, 33_000, 29_000, 800])
