@@ -1,40 +1,47 @@
 """Score documents with a language model learnt from the corpus.
 
 Two models read every text.  A word model with add-one smoothing gives a base
-score.  A causal self-attention model over subword ids gives the main score:
-it starts from a bounded sample, then every task trains a copy on the whole text
-of its training documents, and the copies are averaged.  How often whole
-words occur, which spelling alone can't tell, comes from counts over all
-training documents.
+score.  A causal self-attention model over subword ids gives the main score.
+Both learn from the whole text of all training documents: the attention model
+takes its classes and values from counts over them, and every task then fits a
+copy's keys and queries to its documents; what the copies learnt is added up.
+How often whole words occur, which spelling alone can't tell, comes from counts too.
+
+Texts are encoded once.  They are kept in blocks of some texts, each with its
+distinct words, their subwords, and the order in which the words stand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.attention import WINDOW, AttentionModel
-from linework.llm.bytetext import Texts, slices, span_hashes
+from linework.llm.attention import AttentionModel
+from linework.llm.bytetext import Texts, slices
 from linework.llm.language_id import held_out
 from linework.llm.lineage import saved
-from linework.llm.wordcoder import read_tokenizer, word_coder
+from linework.llm.wordcoder import in_order, read_tokenizer, word_coder
 
-#: Documents, and steps of 64 windows, from which the attention model starts.
-SAMPLE_ROWS, FIRST_STEPS = 1500, 600
+#: So many first steps back from a subword have counts of their own; those further
+#: back share theirs.
+FIRST_STEPS = 2
 #: Words whose counts are sent to every task; the other words' counts are joined.
-FREQUENT_WORDS = 1 << 16
-#: Averaged copies are summed in so many groups before they reach the driver.
-GROUPS = 16
+FREQUENT_WORDS = 1 << 17
+#: Arrays are summed over the tasks in so many pieces.
+PIECES = 16
+#: Subwords from which one task learns, if there are enough for all tasks.
+TASK_IDS = 10_000_000
 #: Weights of two of the three estimates of a word; the third has the rest.
 BEGUN, SHARE = 0.6, 0.05
-_PENDING = 1 << 20
-#: Text bytes worked on at once; attention needs many values a byte.
-PART_BYTES = 1 << 20
+#: Text bytes in a block.
+PART_BYTES = 1 << 21
 _END = np.uint64(0)
+_BLOCK = ("doc_id array<bigint>, learn array<boolean>, words array<bigint>, hashes binary, "
+          "which binary, ids binary, sizes binary")
 
 
 def _with_ends(values: np.ndarray, counts: np.ndarray, end: int | np.uint64) -> np.ndarray:
@@ -46,152 +53,156 @@ def _with_ends(values: np.ndarray, counts: np.ndarray, end: int | np.uint64) ->
     return out
 
 
-def _subwords(texts: Texts, tokenizer: str,
-              end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids with an end after each text, ids per text and ids per word (an end has one)."""
-    ids, sizes, words = word_coder(tokenizer).encode_words(texts)
-    total, last = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(words)
-    per_text = total[last] - total[last - words]
-    return (_with_ends(ids.astype(np.int64), per_text, end_id), per_text + 1,
-            _with_ends(sizes, words, 1))
+def _blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The texts of ``doc_id, text, learn``, encoded, in blocks."""
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=PART_BYTES, rows=8192):
+            hashes, which, ids, sizes, words = word_coder(tokenizer).encode_distinct(
+                Texts(batch.column("text")).lower())
+            packed = [hashes.tobytes(), *(
+                pa.compress(part.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+                for part in (which, ids, sizes))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([column.to_pylist()], pa.list_(column.type)) for column in
+                 (batch.column("doc_id"), batch.column("learn"), pa.array(words))]
+                + [pa.array([part], pa.binary()) for part in packed],
+                names=["doc_id", "learn", "words", "hashes", "which", "ids", "sizes"])
+
+    return docs.mapInArrow(encode, _BLOCK)
+
+
+class _Block:
+    """Some encoded texts: words per text, distinct words and their order."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        def unpacked(name: str, n: int) -> np.ndarray:
+            return np.frombuffer(pa.decompress(batch.column(name)[row].as_buffer(), 4 * int(n),
+                                               "zstd"), np.uint32)
+
+        self.doc_id = batch.column("doc_id")[row].values
+        self.learn = batch.column("learn")[row].values.to_numpy(zero_copy_only=False)
+        self.words = batch.column("words")[row].values.to_numpy()
+        self.hashes = np.frombuffer(batch.column("hashes")[row].as_buffer(), np.uint64)
+        self.which = unpacked("which", self.words.sum())
+        self.sizes = unpacked("sizes", len(self.hashes)).astype(np.int64)
+        self.ids = unpacked("ids", self.sizes.sum())
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+        return (cls(batch, row) for batch in batches for row in range(batch.num_rows))
+
+    def learnt_words(self) -> np.ndarray:
+        """How often each distinct word stands in the training texts."""
+        return np.bincount(self.which[np.repeat(self.learn, self.words)],
+                           minlength=len(self.hashes))
+
+    def subwords(self, end_id: int,
+                 learn: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids with an end after each text, ids per text and ids per word (an end has
+        one), of all texts or those to learn from."""
+        which, words = self.which, self.words
+        if learn:
+            which, words = which[np.repeat(self.learn, words)], words[self.learn]
+        ids, sizes = in_order(self.ids, self.sizes, which)
+        total, last = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(words)
+        per_text = total[last] - total[last - words]
+        return (_with_ends(ids.astype(np.int64), per_text, end_id), per_text + 1,
+                _with_ends(sizes, words, 1))
+
+
+def _sum_over_tasks(blocks: DataFrame, shape: tuple[int, ...],
+                    array_of: Callable[[Iterator[_Block]], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that ``array_of`` makes of each task's blocks."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, part in enumerate(np.array_split(array_of(_Block.of(batches)).ravel(), PIECES)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([piece]), pa.array([len(part)]),
+                 pa.array([pa.compress(part.astype(np.float64).tobytes(), "zstd", asbytes=True)],
+                          pa.binary())], names=["piece", "size", "part"])
 
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, size, part in zip(batch.column("piece").to_pylist(),
+                                         batch.column("size").to_pylist(), batch.column("part")):
+                total[piece] = total.get(piece, 0) + np.frombuffer(
+                    pa.decompress(part.as_buffer(), 8 * size, "zstd"))
+        for piece, part in total.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([piece]), pa.array([part.tobytes()], pa.binary())],
+                names=["piece", "part"])
 
-def _training_batch(model: AttentionModel, ids: np.ndarray, counts: np.ndarray,
-                    rng: np.random.Generator, most: int | None = None) -> Iterator[tuple]:
-    """Inputs and target classes of windows in random order: ``most`` random ones, or
-    all, with each id a target once."""
-    before = model.previous(ids, counts)
-    if most is None:
-        start, size, context = model.windows(counts)
-        order = rng.permutation(len(start))
-        start, size, context = start[order], size[order], context[order]
-    else:
-        first, text = np.cumsum(counts) - counts, rng.integers(0, len(counts), most)
-        start = first[text] + (rng.random(most) * np.maximum(counts[text] - WINDOW + 1, 1)
-                               ).astype(np.int64)
-        size = np.minimum(WINDOW, first[text] + counts[text] - start)
-        context = np.zeros(most, np.int64)
-    for i in range(0, len(start), 64):
-        at, inputs, real = model.batch(ids, before, start[i:i + 64], size[i:i + 64])
-        real &= np.arange(WINDOW) >= context[i:i + 64, None]
-        yield inputs, np.where(real, model.class_of[ids[at]], -1)
-
-
-def _first_model(docs: DataFrame, tokenizer: str) -> AttentionModel:
-    """The model that the tasks start from, trained on ``SAMPLE_ROWS`` documents."""
-    ids = [r["doc_id"] for r in docs.where("length(text) > 0 and doc_id is not null")
-           .select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).collect()]
-    coder = word_coder(tokenizer)
-    size = coder.tokenizer.get_vocab_size()
-    end_id = size - 1
+    rows = (blocks.mapInArrow(cut, "piece bigint, size bigint, part binary")
+            .repartition(PIECES, "piece").mapInArrow(add, "piece bigint, part binary").collect())
+    if not rows:
+        return np.zeros(shape)
+    return np.concatenate([np.frombuffer(r["part"]) for r in sorted(rows)]).reshape(shape)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=PART_BYTES):
-            found, counts, _ = _subwords(Texts(batch.column("text")).lower(), tokenizer, end_id)
-            # A long text gives a stretch of ids from its middle.
-            ends = np.cumsum(counts)
-            rows = [found[max(e - c, (2 * e - c) // 2 - 1000):(2 * e - c) // 2 + 1000]
-                    if c > 2000 else found[e - c:e] for e, c in zip(ends, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))],
-                names=["doc_id", "ids"])
-
-    rows = []
-    if ids:
-        rows = (docs.where(F.col("doc_id").isin(ids)).select("doc_id", "text")
-                .mapInArrow(encode, "doc_id bigint, ids array<bigint>").toPandas()
-                .sort_values("doc_id", kind="stable")["ids"].tolist())
-    flat = np.concatenate(rows) if rows else np.array([end_id])
-    model = AttentionModel(flat, size, end_id)
-    if rows:
-        counts, rng = np.array([len(r) for r in rows]), np.random.default_rng(2)
-        for inputs, targets in _training_batch(model, flat, counts, rng, FIRST_STEPS * 64):
-            model.train(inputs, targets)
-    return model
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words and ends of training texts, block by block."""
+    for block in _Block.of(batches):
+        n = block.learnt_words()
+        keys, n = np.append(block.hashes[n > 0], _END), np.append(n[n > 0], block.learn.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
+                                         names=["key", "n"])
 
-def _learn(docs: DataFrame, tokenizer: str, model: AttentionModel) -> DataFrame:
-    """One pass over the training documents: counts of words, of subwords and of
-    words' first and last subwords, and trained copies of the model, as rows of
-    ``kind``, ``key``, ``n`` and ``copy``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind: str, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(keys)), pa.array(keys.view(np.int64)),
-                 pa.array(n.astype(np.int64)), pa.nulls(len(keys), pa.binary())],
-                names=["kind", "key", "n", "copy"])
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, where = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
-            return keys, np.bincount(where, np.concatenate([n for _, n in waiting]), len(keys))
-
-        start = shared.value
-        own = AttentionModel.__new__(AttentionModel)
-        own.__dict__ = {**start.__dict__, "weights": {k: v.copy() for k, v in
-                                                      start.weights.items()},
-                        "_square": {k: v.copy() for k, v in start._square.items()}}
-        subwords, first, last = np.zeros((3, len(start.class_of)), np.int64)
-        trained, texts_seen = 0, 0
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        rng = np.random.default_rng(4)
-        for batch in slices(batches, limit=PART_BYTES):
-            texts = Texts(batch.column("text")).lower()
-            starts, ends, _ = texts.words()
-            waiting.append(np.unique(span_hashes(texts.running_hash(), starts, ends),
-                                     return_counts=True))
-            texts_seen += texts.n
-            if sum(len(k) for k, _ in waiting) > _PENDING:
-                waiting = [merged()]
-                if len(waiting[0][0]) > _PENDING // 2:
-                    yield rows("word", *waiting.pop())
-            ids, counts, sizes = _subwords(texts, tokenizer, start.end_id)
-            subwords += np.bincount(ids, minlength=len(subwords))
-            ends = np.cumsum(sizes)[sizes > 0]
-            first += np.bincount(ids[ends - sizes[sizes > 0]], minlength=len(first))
-            last += np.bincount(ids[ends - 1], minlength=len(last))
+
+def _count_subwords(blocks: DataFrame, end_id: int) -> np.ndarray:
+    """Counts of every subword in the training texts: all, as a word's first and as its last."""
+    def count(blocks: Iterator[_Block]) -> np.ndarray:
+        found = np.zeros((3, end_id + 1))
+        for block in blocks:
+            n, used = block.learnt_words(), block.sizes > 0
+            ends = np.cumsum(block.sizes)[used]
+            found[0] += np.bincount(block.ids, np.repeat(n, block.sizes), end_id + 1)
+            found[1] += np.bincount(block.ids[ends - block.sizes[used]], n[used], end_id + 1)
+            found[2] += np.bincount(block.ids[ends - 1], n[used], end_id + 1)
+            found[:, end_id] += block.learn.sum()
+        return found
+
+    return _sum_over_tasks(blocks, (3, end_id + 1), count)
+
+
+def _training_batch(model: AttentionModel, ids: np.ndarray, counts: np.ndarray,
+                    rng: np.random.Generator) -> Iterator[tuple]:
+    """Inputs and target classes of parts of the texts in random order, with each id a
+    target once."""
+    parts = list(model.contexts(ids, counts))
+    for i in rng.permutation(len(parts)):
+        yield parts[i]
+
+
+def _learn(blocks: DataFrame, subwords: np.ndarray) -> AttentionModel:
+    """The attention model of all training texts, given their counts of subwords."""
+    size = len(subwords)
+    model = AttentionModel(np.arange(size), size, size - 1, subwords, FIRST_STEPS)
+    context = blocks.sparkSession.sparkContext
+    # A task's counts are about as large for few texts as for many.
+    blocks = blocks.coalesce(max(2 * context.defaultParallelism,
+                                 int(subwords.sum()) // TASK_IDS))
+    shared = context.broadcast(model)
+
+    def count(blocks: Iterator[_Block]) -> np.ndarray:
+        found = np.zeros(shared.value.shape, np.int64)
+        for block in blocks:
+            shared.value.count(*block.subwords(size - 1, learn=True)[:2], found)
+        return found
+
+    model.set_values(_sum_over_tasks(blocks, model.shape, count))
+    begun = context.broadcast(model)
+
+    def train(blocks: Iterator[_Block]) -> np.ndarray:
+        own, rng = begun.value.copy(), np.random.default_rng(4)
+        for block in blocks:
+            ids, counts, _ = block.subwords(size - 1, learn=True)
             for inputs, targets in _training_batch(own, ids, counts, rng):
                 own.train(inputs, targets)
-                trained += len(inputs)
-        if not texts_seen:
-            return
-        waiting.append((np.array([_END]), np.array([texts_seen])))
-        yield rows("word", *merged())
-        for kind, number in (("subword", subwords), ("first", first), ("last", last)):
-            used = np.flatnonzero(number)
-            yield rows(kind, used, number[used])
-        packed = np.concatenate([v.ravel() for v in own.weights.values()]) * np.float32(trained)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(["copy"]), pa.array(rng.integers(0, GROUPS, 1)), pa.array([trained]),
-             pa.array([packed.astype(np.float32).tobytes()], pa.binary())],
-            names=["kind", "key", "n", "copy"])
-
-    return docs.select("text").mapInArrow(
-        learn, "kind string, key bigint, n bigint, copy binary")
-
-
-def _average(copies: DataFrame, model: AttentionModel) -> None:
-    """Give the model the mean weights of its copies, by windows trained on."""
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = None, 0
-        for batch in batches:
-            for weights, windows in zip(batch.column("copy"), batch.column("n").to_pylist()):
-                part = np.frombuffer(weights.as_py(), np.float32).astype(np.float64)
-                total, n = part if total is None else total + part, n + windows
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])],
-                                             names=["n", "copy"])
-
-    groups = copies.select("n", "copy").repartition(GROUPS).mapInArrow(
-        add, "n bigint, copy binary").collect()
-    windows = sum(r["n"] for r in groups)
-    if windows:
-        mean = sum(np.frombuffer(r["copy"]) for r in groups) / windows
-        at = 0
-        for name, value in model.weights.items():
-            model.weights[name] = mean[at:at + value.size].reshape(value.shape).astype(np.float32)
-            at += value.size
+        return own.fit
+
+    model.fit = _sum_over_tasks(blocks, model.fit.shape, train)
+    model.settle()
+    return model
 
 
 def _ending(subwords: np.ndarray, last: np.ndarray, end_id: int) -> np.ndarray:
@@ -228,11 +239,12 @@ def _word_chances(each: np.ndarray, ids: np.ndarray, sizes: np.ndarray, seen: np
                          np.log(np.maximum(known, 1e-300))) / np.log(10), each[start], begins)
 
 
-def _chance_gained(word: Column, n: Column, total: int) -> Column:
+def _chance_gained(total: int) -> Column:
     """What a count of ``n`` adds to the chance of a word that was scored as unseen."""
-    begun = F.pow(F.lit(10.0), word["begun"]) * n / F.greatest(word["begins"], n)
+    n = F.col("n").cast("double")
+    begun = F.pow(F.lit(10.0), F.col("begun")) * n / F.greatest(F.col("begins").cast("double"), n)
     known = BEGUN * begun + SHARE * n / F.lit(float(max(total, 1)))
-    return F.log10(F.pow(F.lit(10.0), word["chance"]) + known) - word["chance"]
+    return F.log10(F.pow(F.lit(10.0), F.col("chance")) + known) - F.col("chance")
 
 
 def score_documents(docs: DataFrame, learn_from: Column | None = None,
@@ -245,37 +257,31 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None,
     lower-cased for the word model.  A null or empty text is an end alone.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    training = docs if learn_from is None else docs.where(learn_from)
+    learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     coder = read_tokenizer(tokenizer)
-    model = _first_model(training, coder)
-    learnt = saved(_learn(training, coder, model))
-    _average(learnt.where("kind = 'copy'"), model)
-    # Both tables have a row for each id of the tokenizer at most.
-    pieces = {kind: np.zeros(len(model.class_of)) for kind in ("subword", "first", "last")}
-    for row in (learnt.where(F.col("kind").isin(*pieces)).groupBy("kind", "key")
-                .agg(F.sum("n").alias("n")).collect()):
-        pieces[row["kind"]][row["key"]] = row["n"]
-    model.set_counts(pieces["subword"])
-    ending = _ending(pieces["subword"], pieces["last"], model.end_id)
-    words = saved(learnt.where("kind = 'word'").groupBy("key").agg(F.sum("n").alias("n")))
+    end_id = word_coder(coder).tokenizer.get_vocab_size()
+    blocks = saved(_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+                                       learn.alias("learn")), coder))
+    subwords, first, last = _count_subwords(blocks, end_id)
+    model = _learn(blocks, subwords)
+    ending = _ending(subwords, last, end_id)
+    words = saved(blocks.mapInArrow(_count_words, "key bigint, n bigint")
+                  .groupBy("key").agg(F.sum("n").alias("n")).where("n > 0"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = (words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
                 .combine_chunks().sort_by("key"))
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast(
-        (model, coder, pieces["first"], ending, keys[order], frequent.column("n").to_numpy()[order]))
+        (model, first, ending, keys[order], frequent.column("n").to_numpy()[order]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, coder, first, ending, known, counts_of = shared.value
-        for batch in slices(batches, limit=PART_BYTES):
-            texts = Texts(batch.column("text")).lower()
-            starts, ends, counts = texts.words()
-            found = _with_ends(span_hashes(texts.running_hash(), starts, ends),
-                               counts, _END)
-            owner = np.repeat(np.arange(texts.n), counts + 1)
-            distinct, which = np.unique(found, return_inverse=True)
+        model, first, ending, known, counts_of = shared.value
+        for block in _Block.of(batches):
+            counts, texts = block.words, len(block.words)
+            owner = np.repeat(np.arange(texts), counts + 1)
+            distinct = np.append(block.hashes, _END)
+            which = _with_ends(block.which.astype(np.int64), counts, len(block.hashes))
             seen = np.zeros(len(distinct))
             if len(known):
                 at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
@@ -283,33 +289,32 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None,
                 seen[hit] = counts_of[at[hit]]
             seen = seen[which]
             rare = np.flatnonzero(seen == 0)
-            bounds = np.searchsorted(owner[rare], np.arange(texts.n + 1)).astype(np.int32)
-            ids, per_text, sizes = _subwords(texts, coder, model.end_id)
+            bounds = np.searchsorted(owner[rare], np.arange(texts + 1)).astype(np.int32)
+            ids, per_text, sizes = block.subwords(end_id)
             chances, begun, begins = _word_chances(
                 model.log10_probabilities(ids, per_text), ids, sizes, seen, first, ending,
                 total)
-            words = pa.StructArray.from_arrays(
-                [pa.array(found[rare].view(np.int64)), pa.array(chances[rare]),
-                 pa.array(begun[rare].astype(float)), pa.array(begins[rare].astype(float))],
-                names=["key", "chance", "begun", "begins"])
+            # Arrays of numbers take half the room of an array of structs.
+            words = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(part)) for part in
+                     (distinct[which[rare]].view(np.int64),
+                      *(x[rare].astype(np.float32) for x in (chances, begun, begins)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts + 1),
-                 pa.array(np.bincount(owner, seen > 0, texts.n).astype(np.int64)),
-                 pa.array(np.bincount(owner, np.where(seen > 0, np.log10(seen + 1), 0), texts.n)),
-                 pa.ListArray.from_arrays(pa.array(bounds), words),
-                 pa.array(np.bincount(owner, chances, texts.n))],
-                names=["doc_id", "n_tokens", "n_known", "base", "rare", "score"])
-
-    scored = saved(docs.mapInArrow(
-        score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, rare array<struct<"
-               "key: bigint, chance: double, begun: double, begins: double>>, score double")
+                [block.doc_id, pa.array(counts + 1),
+                 pa.array(np.bincount(owner, seen > 0, texts).astype(np.int64)),
+                 pa.array(np.bincount(owner, np.where(seen > 0, np.log10(seen + 1), 0), texts)),
+                 pa.array(np.bincount(owner, chances, texts)), *words],
+                names=["doc_id", "n_tokens", "n_known", "base", "score", "key", "chance",
+                       "begun", "begins"])
+
+    scored = saved(blocks.mapInArrow(
+        score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
+               "key array<bigint>, chance array<float>, begun array<float>, begins array<float>")
                    .withColumn("row", F.monotonically_increasing_id()))
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .withColumn("key", F.col("word.key")).join(words, "key")
+    rare = (scored.select("row", F.inline(F.arrays_zip("key", "chance", "begun", "begins")))
+            .join(words, "key")
             .groupBy("row").agg(F.count("*").alias("more"),
                                 F.sum(F.log10(F.col("n") + 1)).alias("added"),
-                                F.sum(_chance_gained(F.col("word"), F.col("n"), total))
-                                .alias("gained")))
+                                F.sum(_chance_gained(total)).alias("gained")))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -72,9 +72,13 @@ class WordCoder:
 
     def encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in order, the ids of each word and the words of each text."""
+        _, which, ids, size, counts = self.encode_distinct(texts)
+        return (*in_order(ids, size, which), counts)
+
+    def encode_distinct(self, texts: Texts) -> tuple[np.ndarray, ...]:
+        """Hashes of the distinct words, which of them stands at each place, all ids of
+        the distinct words, the ids of each one, and the words of each text."""
         starts, ends, counts = texts.words()
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64), counts
         distinct, example, which = np.unique(
             span_hashes(texts.running_hash(), starts, ends), return_index=True, return_inverse=True)
 
@@ -87,8 +91,18 @@ class WordCoder:
             words = [texts.data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace")
                      for i in example[new]]
             self._learn(distinct[new], words)
-        at = np.searchsorted(self.hashes, distinct)[which]
-        size, first = self.size[at], self.first[at]
-        before = np.cumsum(size) - size
-        ids = self.flat[np.repeat(first - before, size) + np.arange(int(size.sum()))]
-        return ids, size, counts
+        at = np.searchsorted(self.hashes, distinct)
+        return distinct, which, _pick(self.flat, self.first[at], self.size[at]), self.size[at], counts
+
+
+def _pick(flat: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``flat`` with these starts and sizes, one after another."""
+    before = np.cumsum(size) - size
+    return flat[np.repeat(first - before, size) + np.arange(int(size.sum()))]
+
+
+def in_order(ids: np.ndarray, size: np.ndarray,
+             which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words in the order of ``which``, and the ids of each, from the ids and
+    sizes of the distinct words."""
+    return _pick(ids, (np.cumsum(size) - size)[which], size[which]), size[which]

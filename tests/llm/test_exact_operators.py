@@ -24,7 +24,7 @@ from linework.llm import (
     token_files,
 )
 from linework.llm.attention import AttentionModel
-from linework.llm.wordcoder import default_tokenizer
+from linework.llm.wordcoder import default_tokenizer, read_tokenizer, word_coder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "a", "A  b", "a b", "é ß x", "aa " * 400, "a" * 1200, "|| $$ ##"]
@@ -199,6 +199,39 @@ def test_every_subword_is_trained_on_once():
     assert (np.bincount(targets[targets >= 0]) == np.bincount(model.class_of[ids])).all()
 
 
+def test_attention_model_learns_from_every_training_text(docs, texts, monkeypatch):
+    seen, set_values = [], AttentionModel.set_values
+    monkeypatch.setattr(AttentionModel, "set_values", lambda model, found: (
+        seen.append((model, found)), set_values(model, found))[1])
+    lm_scoring.score_documents(docs, F.col("doc_id") % 4 != 0).collect()
+    (model, found), = seen
+    coder = word_coder(read_tokenizer(None)).tokenizer
+    pairs = collections.Counter()
+    for i, text in texts:
+        if i % 4:
+            ids = coder.encode(lower(text), add_special_tokens=False).ids
+            classes = model.class_of[[model.end_id, *ids, model.end_id]].tolist()
+            pairs.update(zip(classes, classes[1:]))
+    assert {(a, b): found[0, a, b] for a, b in np.argwhere(found[0]).tolist()} == pairs
+
+
+def test_attention_gives_all_next_classes_a_chance_of_one():
+    rng = np.random.default_rng(3)
+    counts = np.array([1, 500, 32, 2000])
+    ids = rng.integers(0, 200, counts.sum())
+    model = AttentionModel(ids, 201, 200)
+    found = np.zeros(model.shape, np.int64)
+    model.count(ids, counts, found)
+    model.set_values(found)
+    for inputs, targets in lm_scoring._training_batch(model, ids, counts, rng):
+        model.train(inputs, targets)
+    model.settle()
+    every = np.arange(found.shape[2], dtype=np.int32)
+    for inputs, _ in model.contexts(ids[:3], np.array([3])):
+        attention, value = model._attend(np.repeat(inputs[:1], len(every), 0), every)
+        assert (attention * value).sum() / attention[:, 0].sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_scores_do_not_depend_on_which_counts_are_joined(docs, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FIRST_STEPS", 20)
     found = []
