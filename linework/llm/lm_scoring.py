@@ -40,8 +40,22 @@ BEGUN, SHARE = 0.6, 0.05
 #: Text bytes in a block.
 PART_BYTES = 1 << 21
 _END = np.uint64(0)
-_BLOCK = ("doc_id array<bigint>, learn array<boolean>, words array<bigint>, hashes binary, "
-          "which binary, ids binary, sizes binary")
+_BLOCK = ("doc_id array<bigint>, learn array<boolean>, words array<bigint>, distinct bigint, "
+          "hashes binary, which binary, ids binary, sizes binary")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers, compressed with their lowest bytes first and the highest, mostly
+    zeros, last."""
+    by_byte = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return pa.compress(by_byte.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer, n: int, kind: type[np.unsignedinteger]) -> np.ndarray:
+    """The ``n`` numbers of this kind that were packed."""
+    width = np.dtype(kind).itemsize
+    by_byte = np.frombuffer(pa.decompress(data, width * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(by_byte.reshape(width, n).T).view(kind).ravel()
 
 
 def _with_ends(values: np.ndarray, counts: np.ndarray, end: int | np.uint64) -> np.ndarray:
@@ -59,14 +73,14 @@ def _blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in slices(batches, limit=PART_BYTES, rows=8192):
             hashes, which, ids, sizes, words = word_coder(tokenizer).encode_distinct(
                 Texts(batch.column("text")).lower())
-            packed = [hashes.tobytes(), *(
-                pa.compress(part.astype(np.uint32).tobytes(), "zstd", asbytes=True)
-                for part in (which, ids, sizes))]
+            # Hashes are in order, so the steps between them are smaller numbers.
+            packed = [_packed(np.diff(hashes, prepend=np.uint64(0))),
+                      *(_packed(part.astype(np.uint32)) for part in (which, ids, sizes))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([column.to_pylist()], pa.list_(column.type)) for column in
                  (batch.column("doc_id"), batch.column("learn"), pa.array(words))]
-                + [pa.array([part], pa.binary()) for part in packed],
-                names=["doc_id", "learn", "words", "hashes", "which", "ids", "sizes"])
+                + [pa.array([len(hashes)])] + [pa.array([part], pa.binary()) for part in packed],
+                names=["doc_id", "learn", "words", "distinct", "hashes", "which", "ids", "sizes"])
 
     return docs.mapInArrow(encode, _BLOCK)
 
@@ -75,14 +89,14 @@ class _Block:
     """Some encoded texts: words per text, distinct words and their order."""
 
     def __init__(self, batch: pa.RecordBatch, row: int):
-        def unpacked(name: str, n: int) -> np.ndarray:
-            return np.frombuffer(pa.decompress(batch.column(name)[row].as_buffer(), 4 * int(n),
-                                               "zstd"), np.uint32)
+        def unpacked(name: str, n: int, kind: type[np.unsignedinteger] = np.uint32) -> np.ndarray:
+            return _unpacked(batch.column(name)[row].as_buffer(), int(n), kind)
 
         self.doc_id = batch.column("doc_id")[row].values
         self.learn = batch.column("learn")[row].values.to_numpy(zero_copy_only=False)
         self.words = batch.column("words")[row].values.to_numpy()
-        self.hashes = np.frombuffer(batch.column("hashes")[row].as_buffer(), np.uint64)
+        self.hashes = np.cumsum(unpacked("hashes", batch.column("distinct")[row].as_py(),
+                                         np.uint64), dtype=np.uint64)
         self.which = unpacked("which", self.words.sum())
         self.sizes = unpacked("sizes", len(self.hashes)).astype(np.int64)
         self.ids = unpacked("ids", self.sizes.sum())
@@ -140,12 +154,15 @@ def _sum_over_tasks(blocks: DataFrame, shape: tuple[int, ...],
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words and ends of training texts, block by block."""
+    """Counts of the words and ends of training texts, block by block, and whether a
+    word has subwords."""
     for block in _Block.of(batches):
         n = block.learnt_words()
+        spelled = np.append(block.sizes[n > 0] > 0, True)
         keys, n = np.append(block.hashes[n > 0], _END), np.append(n[n > 0], block.learn.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
-                                         names=["key", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), pa.array(n), pa.array(spelled)],
+            names=["key", "n", "spelled"])
 
 
 def _count_subwords(blocks: DataFrame, end_id: int) -> np.ndarray:
@@ -239,12 +256,15 @@ def _word_chances(each: np.ndarray, ids: np.ndarray, sizes: np.ndarray, seen: np
                          np.log(np.maximum(known, 1e-300))) / np.log(10), each[start], begins)
 
 
-def _chance_gained(total: int) -> Column:
-    """What a count of ``n`` adds to the chance of a word that was scored as unseen."""
-    n = F.col("n").cast("double")
-    begun = F.pow(F.lit(10.0), F.col("begun")) * n / F.greatest(F.col("begins").cast("double"), n)
-    known = BEGUN * begun + SHARE * n / F.lit(float(max(total, 1)))
-    return F.log10(F.pow(F.lit(10.0), F.col("chance")) + known) - F.col("chance")
+def _gain_per_count(chances: np.ndarray, begun: np.ndarray, begins: np.ndarray,
+                    total: int) -> np.ndarray:
+    """By what share of itself each time that a word stands in the training texts raises
+    its chance (log10), for words with subwords that were scored as unseen.
+
+    No such word is there more often than its first subword begins a word, so what
+    counts add is in proportion to them.
+    """
+    return np.log10(BEGUN * 10.0 ** begun / np.maximum(begins, 1) + SHARE / max(total, 1)) - chances
 
 
 def score_documents(docs: DataFrame, learn_from: Column | None = None,
@@ -265,10 +285,13 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None,
     subwords, first, last = _count_subwords(blocks, end_id)
     model = _learn(blocks, subwords)
     ending = _ending(subwords, last, end_id)
-    words = saved(blocks.mapInArrow(_count_words, "key bigint, n bigint")
-                  .groupBy("key").agg(F.sum("n").alias("n")).where("n > 0"))
+    words = saved(blocks.mapInArrow(_count_words, "key bigint, n bigint, spelled boolean")
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled"))
+                  .where("n > 0"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = (words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    # The few words without subwords (unusual white space) go first: what their counts
+    # add isn't in proportion to them.
+    frequent = (words.orderBy("spelled", F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
                 .combine_chunks().sort_by("key"))
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
@@ -294,27 +317,27 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None,
             chances, begun, begins = _word_chances(
                 model.log10_probabilities(ids, per_text), ids, sizes, seen, first, ending,
                 total)
+            gain = _gain_per_count(chances[rare], begun[rare], begins[rare], total)
             # Arrays of numbers take half the room of an array of structs.
             words = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(part)) for part in
-                     (distinct[which[rare]].view(np.int64),
-                      *(x[rare].astype(np.float32) for x in (chances, begun, begins)))]
+                     (distinct[which[rare]].view(np.int64), gain.astype(np.float32))]
             yield pa.RecordBatch.from_arrays(
                 [block.doc_id, pa.array(counts + 1),
                  pa.array(np.bincount(owner, seen > 0, texts).astype(np.int64)),
                  pa.array(np.bincount(owner, np.where(seen > 0, np.log10(seen + 1), 0), texts)),
                  pa.array(np.bincount(owner, chances, texts)), *words],
-                names=["doc_id", "n_tokens", "n_known", "base", "score", "key", "chance",
-                       "begun", "begins"])
+                names=["doc_id", "n_tokens", "n_known", "base", "score", "key", "gain"])
 
     scored = saved(blocks.mapInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, "
-               "key array<bigint>, chance array<float>, begun array<float>, begins array<float>")
+               "key array<bigint>, gain array<float>")
                    .withColumn("row", F.monotonically_increasing_id()))
-    rare = (scored.select("row", F.inline(F.arrays_zip("key", "chance", "begun", "begins")))
-            .join(words, "key")
+    rare = (scored.select("row", F.inline(F.arrays_zip("key", "gain")))
+            .join(words.select("key", "n"), "key")
             .groupBy("row").agg(F.count("*").alias("more"),
                                 F.sum(F.log10(F.col("n") + 1)).alias("added"),
-                                F.sum(_chance_gained(total)).alias("gained")))
+                                F.sum(F.log10(1 + F.col("n") * F.pow(F.lit(10.0), "gain")))
+                                .alias("gained")))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

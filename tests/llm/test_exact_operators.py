@@ -242,6 +242,26 @@ def test_scores_do_not_depend_on_which_counts_are_joined(docs, monkeypatch):
     assert found[1] == pytest.approx(found[0], rel=1e-5)
 
 
+def test_scoring_keeps_few_bytes_a_word(spark, monkeypatch):
+    # Made-up texts of mostly rare words; a no-break space is a word without subwords.
+    rnd = random.Random(5)
+    vocabulary = ["".join(rnd.choices("abcdefghijklmnop", k=7)) for _ in range(20_000)] + ["\xa0"]
+    rows = [(i, " ".join(rnd.choices(vocabulary, k=500) + ["\xa0"])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept, saved = [], lm_scoring.saved
+    monkeypatch.setattr(lm_scoring, "saved", lambda df: (
+        kept.append(df := saved(df)), df)[1])
+    monkeypatch.setattr(lm_scoring, "FIRST_STEPS", 20)
+    scores = []
+    for sent in (1 << 20, 5):
+        monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", sent)
+        scores.append({r["doc_id"]: r["score"] for r in lm_scoring.score_documents(docs).collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=1e-5)
+    blocks, _, scored = (df.toArrow().nbytes for df in kept[3:])
+    words = sum(len(text.split(" ")) for _, text in rows)
+    assert blocks < 5 * words and scored < 13 * words
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rnd = random.Random(2)
     item = " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(25))
