@@ -57,6 +57,26 @@ def test_text_files_round_trip_with_crlf(spark, scratch):
     assert back == sorted((r[0], r[2]) for r in rows)
 
 
+def test_many_text_files_take_few_listing_tasks(spark, scratch):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    context, before = spark.sparkContext, spark.conf.get(setting)
+    most = 4 * context.defaultParallelism
+    df = spark.range(most + 40).selectExpr("concat('f', id) as source_file", "id as byte_offset",
+                                           "cast(id as string) as line")
+    folder = fresh_dir(scratch, "many_files")
+    write_files_by_key(df, folder, "source_file", "line", ["byte_offset"])
+    assert not glob.glob(f"{folder}/source_file=*/.*.crc")
+    context.setJobGroup("listing", "list the files")
+    back = read_files_by_key(spark, folder, "source_file")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup("listing")
+             for stage in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= most
+    assert spark.conf.get(setting) == before
+    assert back.where("source_file = concat('f', line)").count() == most + 40
+
+
 def test_text_line_scan_skips_hidden_names(spark, make_data, scratch):
     # Made-up text files, two with hidden names and one line listed twice.
     text = (landed_rows("corpus/a.txt", ["x y", "", "x y"])
